@@ -193,3 +193,22 @@ def clinical_risk_report(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, precision, recall, F1 and AUC of kNN and the forest; tables written per run."""
     tables = clinical_risk_report_tables(parsed_patients(spark, folder), run_folder(spark, "clinical_risk_report"))
     return tables["metrics"]
+
+
+def _decimal_sql(expr: str) -> str:
+    from quarry.plans.requests import _decimal_sql as dec
+
+    return dec(expr)
+
+
+# DuckDB SQL stating what the parsing queries return, over the tables as views.
+COERCE_NUMERIC_SQL = (
+    "SELECT patient_id, "
+    + ", ".join(f"{_decimal_sql(c)} AS {c}" for c in PATIENT_FIELDS)
+    + " FROM patients"
+)
+
+THRESHOLD_LABEL_SQL = f"""
+WITH p AS (SELECT patient_id, {_decimal_sql('num')} AS num FROM patients)
+SELECT patient_id, CASE WHEN num IS NULL THEN NULL WHEN num > 0 THEN 1 ELSE 0 END AS target FROM p
+"""

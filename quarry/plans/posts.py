@@ -161,3 +161,16 @@ def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
         posts, read_table(spark, folder, "lexicon"), read_table(spark, folder, "stop_words"), run_folder(spark, "sentiment_report")
     )
     return combine_sentiment_report(tables)
+
+
+# DuckDB SQL stating what the hashtag count returns.
+HASHTAG_COUNTS_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (post_id) * FROM posts),
+t AS (
+  SELECT lower(regexp_replace(tag, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS hashtag
+  FROM (SELECT unnest(hashtags) AS tag FROM p WHERE hashtags IS NOT NULL)
+),
+g AS (SELECT hashtag, count(*) AS count FROM t WHERE hashtag IS NOT NULL AND hashtag <> '' GROUP BY 1),
+k AS (SELECT *, row_number() OVER (ORDER BY count DESC, hashtag) AS rank FROM g)
+SELECT hashtag, count, CAST(rank AS INTEGER) AS rank FROM k WHERE rank <= 20
+"""

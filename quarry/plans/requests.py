@@ -207,3 +207,98 @@ def service_request_report(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_results(chosen, out_dir, "chosen_archives")
     tables = service_request_report_tables(raw, out_dir)
     return combine_report(tables)
+
+
+# DuckDB SQL stating what the request queries return, over the tables as views.
+# White space is every character Python's str.isspace() accepts.
+_WS_SQL = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+
+
+def _parse_sql(expr: str) -> str:
+    t = _strip_sql(expr)
+    pattern = r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?))?"
+    return f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST(replace({t}, 'T', ' ') AS TIMESTAMP) END"
+
+
+def _decimal_sql(expr: str) -> str:
+    t = _strip_sql(expr)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+_CONFORMED_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM service_requests),
+c AS (
+  SELECT request_id, {_parse_sql('creation_date')} AS created_date, service_request_type AS request_type, status,
+         {_decimal_sql('latitude')} AS latitude, {_decimal_sql('longitude')} AS longitude, ward
+  FROM r
+)
+SELECT * FROM c WHERE created_date IS NOT NULL
+"""
+
+PARSE_TIMESTAMP_SQL = f"""
+SELECT request_id, {_parse_sql('creation_date')} AS created_date
+FROM (SELECT DISTINCT ON (request_id) * FROM service_requests)
+"""
+
+MONTHLY_VOLUME_SQL = f"""
+WITH c AS ({_CONFORMED_SQL})
+SELECT strftime(created_date, '%Y-%m') AS month, count(*) AS count FROM c GROUP BY 1
+"""
+
+STATUS_DISTRIBUTION_SQL = f"""
+WITH c AS ({_CONFORMED_SQL}), g AS (SELECT status, count(*) AS count FROM c WHERE status IS NOT NULL GROUP BY 1)
+SELECT status, count, CAST(row_number() OVER (ORDER BY count DESC, status) AS INTEGER) AS rank FROM g
+"""
+
+TOP_CATEGORIES_SQL = f"""
+WITH c AS ({_CONFORMED_SQL}),
+g AS (SELECT request_type, count(*) AS count FROM c WHERE request_type IS NOT NULL GROUP BY 1),
+k AS (SELECT *, row_number() OVER (ORDER BY count DESC, request_type) AS rank FROM g)
+SELECT request_type, count, CAST(rank AS INTEGER) AS rank FROM k WHERE rank <= 10
+"""
+
+AREA_HOTSPOTS_SQL = f"""
+WITH c AS ({_CONFORMED_SQL}),
+g AS (SELECT ward, count(*) AS count FROM c WHERE ward IS NOT NULL AND ward <> 'Unknown' GROUP BY 1),
+k AS (SELECT *, row_number() OVER (ORDER BY count DESC, ward) AS rank FROM g)
+SELECT ward, count, CAST(rank AS INTEGER) AS rank FROM k WHERE rank <= 10
+"""
+
+GEO_CENTROID_SQL = f"""
+WITH c AS ({_CONFORMED_SQL}), l AS (SELECT * FROM c WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT count(*) AS n, avg(latitude) AS latitude, avg(longitude) AS longitude FROM l HAVING count(*) > 0
+"""
+
+GEO_DENSITY_SQL = f"""
+WITH c AS ({_CONFORMED_SQL}),
+l AS (SELECT CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat, CAST(floor(longitude / 0.01) AS BIGINT) AS cell_lon
+      FROM c WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT cell_lat, cell_lon, cell_lat * 0.01 AS lat_min, cell_lon * 0.01 AS lon_min, count(*) AS count FROM l GROUP BY 1, 2
+"""
+
+STANDARDIZE_CATEGORIES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM service_requests),
+k AS (SELECT request_id, {_strip_sql(f"regexp_replace(lower(service_request_type), '{_WS_SQL}+', ' ', 'g')")} AS type_key FROM r)
+SELECT k.request_id, k.type_key,
+       CASE WHEN k.type_key IS NULL THEN NULL ELSE coalesce(t.category, 'Other') END AS category
+FROM k LEFT JOIN type_categories t ON t.raw_type = k.type_key
+"""
+
+LATEST_RESOURCE_SQL = """
+WITH p AS (SELECT package_id, result FROM portal_packages),
+e AS (
+  SELECT package_id, unnest(generate_series(1, len(result.resources))) AS pos, unnest(result.resources) AS r
+  FROM p WHERE result IS NOT NULL AND result.resources IS NOT NULL
+),
+c AS (
+  SELECT package_id, pos, r.name AS name, r.url AS url, coalesce(r.name, '') AS sort_name,
+         (contains(lower(coalesce(r.name, '')), '311') OR contains(lower(coalesce(r.name, '')), 'service request')) AS matched
+  FROM e WHERE lower(r.format) = 'zip'
+),
+k AS (SELECT *, row_number() OVER (PARTITION BY package_id ORDER BY matched DESC, sort_name DESC, pos) AS n FROM c)
+SELECT p.package_id, k.name, k.url, k.matched FROM p LEFT JOIN k ON k.package_id = p.package_id AND k.n = 1
+"""
