@@ -23,11 +23,25 @@ from pyspark.sql import functions as F
 MAX_TREE_DEPTH = 30
 
 
+# Rows per partition of a training set handed to a tree learner. Each boosting
+# round or tree level is a Spark job over every partition, so small inputs
+# spread over many partitions pay task overhead hundreds of times.
+TRAINING_ROWS_PER_PARTITION = 200_000
+
+
 def _vectors(df: DataFrame, features: str, label: str | None) -> DataFrame:
+    """Cached (vector, label) rows, in as few partitions as their size needs."""
     cols = [array_to_vector(F.col(features).cast("array<double>")).alias("__vec")]
     if label is not None:
         cols.append(F.col(label).cast("double").alias("__label"))
-    return df.select(*cols)
+    out = df.select(*cols)
+    n = out.count()
+    wanted = max(1, -(-n // TRAINING_ROWS_PER_PARTITION))
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    target = min(max(wanted, min(parallel, 4)), max(parallel, wanted))
+    if out.rdd.getNumPartitions() > target:
+        out = out.coalesce(target)
+    return out.cache()
 
 
 def logistic_regression(train: DataFrame, features: str = "features", label: str = "label", C: float = 1.0, max_iter: int = 1000):

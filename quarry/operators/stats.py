@@ -69,7 +69,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 r = F.when(F.col(f"v{i}") > 0, F.lit(1.0))
             else:
                 lo, hi = min(i, j), max(i, j)
-                r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"r{lo}_{hi}")))
+                raw = F.col(f"r{lo}_{hi}")
+                r = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
             entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.cast("double").alias("r")))
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 

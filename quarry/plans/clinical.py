@@ -132,6 +132,28 @@ def knn_select_k(spark: SparkSession, folder: str, ks=tuple(range(1, 22, 2)), fo
     return best.select(F.col("k").cast("int"), "accuracy", (F.col("__r") == 1).alias("chosen"))
 
 
+def approx_knn_classify(spark: SparkSession, folder: str, k: int = K_NEIGHBORS) -> DataFrame:
+    """Test patients scored by their approximate nearest neighbours from hashed buckets.
+
+    Same split and scaling as knn_classify, but each test row is compared
+    only with training rows sharing one of its random-projection buckets.
+    n_neighbors tells how many were found (at most k).
+    """
+    split = split_patients(spark, folder).cache()
+    train = split.filter(F.col("part") == "train")
+    scaler = fit_scaler(train, FEATURES)
+    vec = F.array(*[scaler.column(c) for c in FEATURES]).alias("features")
+    q = split.filter(F.col("part") == "test").select(KEY, vec)
+    c = train.select(KEY, vec, LABEL)
+    nb = neighbors.lsh_candidates_neighbors(q, c, k, KEY, KEY, "features", payload=[LABEL], seed=SEED)
+    votes = nb.groupBy("query_key").agg(F.avg(F.col(LABEL).cast("double")).alias("score"), F.count(F.lit(1)).alias("n_neighbors"))
+    out = q.select(F.col(KEY).alias("query_key")).join(votes, "query_key", "left")
+    return out.select(
+        F.col("query_key").alias(KEY), "score", (F.col("score") > 0.5).cast("int").alias("prediction"),
+        F.coalesce(F.col("n_neighbors"), F.lit(0)).cast("bigint").alias("n_neighbors"),
+    )
+
+
 def _forest(split: DataFrame):
     train = split.filter(F.col("part") == "train").select(F.array(*[F.col(c) for c in FEATURES]).alias("features"), LABEL)
     return models.random_forest(train, "features", LABEL, num_trees=FOREST_TREES, max_depth=None, seed=SEED)
