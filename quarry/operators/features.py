@@ -90,15 +90,30 @@ def _code_point_key(v):
 
 
 def fit_one_hot(df: DataFrame, columns: Sequence[str], keep_null: bool = False) -> OneHot:
-    """Distinct values of each column (one aggregate per column, bounded in size)."""
+    """Distinct values of each column, from two aggregate passes over all columns.
+
+    The first pass estimates each column's cardinality, so a column that is
+    not categorical is rejected before any value set is built; the second
+    collects the value sets (and whether nulls occur).
+    """
+    cols = list(columns)
+    if not cols:
+        return OneHot([], {}, keep_null)
+    approx = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
+    wide = [c for c in cols if approx[c] > MAX_CATEGORIES]
+    if wide:
+        raise ValueError(f"columns {wide} have more than {MAX_CATEGORIES} categories")
+    aggs = []
+    for c in cols:
+        aggs += [F.collect_set(c).alias(f"v_{c}"), F.max(F.col(c).isNull().cast("int")).alias(f"n_{c}")]
+    row = df.agg(*aggs).first()
     cats = {}
-    for c in columns:
-        values = df.select(c).distinct().limit(MAX_CATEGORIES + 1).collect()
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"column {c} has more than {MAX_CATEGORIES} categories")
-        vals = [r[0] for r in values if keep_null or r[0] is not None]
+    for c in cols:
+        vals = list(row[f"v_{c}"] or [])
+        if keep_null and row[f"n_{c}"]:
+            vals.append(None)
         cats[c] = sorted(vals, key=_code_point_key)
-    return OneHot(list(columns), cats, keep_null)
+    return OneHot(cols, cats, keep_null)
 
 
 def concat_arrays(parts: Sequence[Column]) -> Column:

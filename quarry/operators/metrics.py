@@ -193,12 +193,24 @@ def _roc_curve(scored: DataFrame, by: list[str], label: str, score: str) -> Data
 
 
 def model_summary(scored: DataFrame, by: Sequence[str] = ("model",), label: str = "label", score: str = "score", prediction: str = "prediction") -> DataFrame:
-    """One line per model: AUC, average precision, class-1 precision and recall."""
+    """One line per model: AUC, average precision, class-1 precision and recall.
+
+    AUC and average precision come from one shared table of per-score counts.
+    """
     by = list(by)
-    auc = roc_auc(scored, by, label, score)
-    ap = average_precision(scored, by, label, score)
+    counts = score_counts(scored, by, label, score)
+    both = counts.groupBy(*by).agg(
+        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("__w"),
+        F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("__a"),
+        F.first("P").alias("P"), F.first("N").alias("N"),
+    )
+    both = both.select(
+        *by,
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__w") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        F.when(F.col("P") > 0, F.col("__a") / F.col("P")).alias("average_precision"),
+    )
     rep = classification_report(scored, by, label, prediction).filter(F.col("row") == "1").select(*by, "precision", "recall")
-    return auc.join(ap, by).join(rep, by).select(*by, F.col("auc").alias("roc_auc"), F.col("ap").alias("average_precision"), "precision", "recall")
+    return both.join(rep, by).select(*by, "roc_auc", "average_precision", "precision", "recall")
 
 
 def risk_segments(scored: DataFrame, edges: tuple[float, float] = (0.3, 0.7), by: Sequence[str] = (), label: str = "label", score: str = "score") -> DataFrame:

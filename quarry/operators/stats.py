@@ -48,31 +48,30 @@ def exact_median(df: DataFrame, column: str) -> float | None:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair (a, b), diagonal included, over pairwise-complete rows.
 
-    r is null when either column is constant. One aggregate pass computes
-    the co-moments of all pairs with a numerically stable update.
+    Each row is unpivoted into one (a, b, x, y) entry per unordered pair and
+    grouped by pair; the co-moment aggregates are numerically stable and
+    combine partially in every task, so only one small row per pair and task
+    is shuffled. r is null when either column is constant over the pair's rows.
     """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(F.regr_sxx(F.col(a).cast("double"), F.col(a).cast("double")).alias(f"v{i}"))
-        for j in range(i + 1, len(cols)):
-            b = cols[j]
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs.append(
-                F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias(f"r{i}_{j}")
-            )
-    row = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                r = F.when(F.col(f"v{i}") > 0, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                raw = F.col(f"r{lo}_{hi}")
-                r = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.cast("double").alias("r")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pairs = [
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for i, a in enumerate(cols)
+        for b in cols[i:]
+    ]
+    entries = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    moments = entries.groupBy("a", "b").agg(
+        F.regr_sxy(F.col("y"), F.col("x")).alias("sxy"),
+        F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"),
+        F.regr_syy(F.col("y"), F.col("x")).alias("syy"),
+    )
+    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when(F.col("a") == F.col("b"), F.when(F.col("sxx") > 0, F.lit(1.0))).otherwise(
+        F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    )
+    upper = moments.select("a", "b", r.alias("r"))
+    lower = upper.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    return upper.unionByName(lower)
 
 
 def summary_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:

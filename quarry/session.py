@@ -7,7 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app: str = "quarry", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    app: str = "quarry",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    driver_memory: str | None = None,
+) -> SparkSession:
     """A session with the settings the operators assume.
 
     UTC session time keeps instants and dates stable; adaptive execution
@@ -25,6 +30,8 @@ def build_session(app: str = "quarry", master: str | None = None, shuffle_partit
     )
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
