@@ -54,7 +54,8 @@ def impute_mode(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     aggregate pass; applying them is a projection with literals.
     """
     cols = list(columns)
-    modes = df.agg(*[F.mode(F.col(c), True).alias(c) for c in cols]).first()
+    # Adding 0.0 folds -0.0 into 0.0, so equal numbers count as one value.
+    modes = df.agg(*[F.mode(F.col(c) + F.lit(0.0), True).alias(c) for c in cols]).first()
     filled = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
     return df.select(
         *keep,

@@ -88,13 +88,20 @@ def sensitivity_specificity(scored: DataFrame, by: Sequence[str] = (), label: st
 
 def score_counts(scored: DataFrame, by: Sequence[str] = (), label: str = "label", score: str = "score") -> DataFrame:
     """Per distinct score: pos, neg, running counts at >= score, ordinal (1 = highest) and class totals."""
-    by = list(by)
+    return _score_counts(scored, list(by), label, score)[0]
+
+
+def _score_counts(scored: DataFrame, by: list[str], label: str, score: str) -> tuple[DataFrame, int]:
     g = scored.filter(F.col(score).isNotNull()).groupBy(*by, F.col(score).cast("double").alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    run = running_sums_desc(g, "score", {"cum_pos": F.col("pos"), "cum_neg": F.col("neg"), "ordinal": F.lit(1)}, by)
+    # One row per distinct score: persisted because the running sums, the
+    # totals and the callers' joins all read it.
+    g = g.persist()
+    n = g.count()
+    run = running_sums_desc(g, "score", {"cum_pos": F.col("pos"), "cum_neg": F.col("neg"), "ordinal": F.lit(1)}, by, total_rows=n)
     totals = g.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return run.join(totals, by)
+    return run.join(totals, by), n
 
 
 def _groups(scored: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
@@ -173,12 +180,13 @@ def _roc_curve(scored: DataFrame, by: list[str], label: str, score: str) -> Data
     it (zero second differences); the first and last points always stay.
     """
     by = list(by)
-    s = score_counts(scored, by, label, score).filter((F.col("P") > 0) & (F.col("N") > 0))
+    s, n = _score_counts(scored, by, label, score)
+    s = s.filter((F.col("P") > 0) & (F.col("N") > 0)).persist()
     nxt = s.select(*by, (F.col("ordinal") - 1).alias("ordinal"), F.col("pos").alias("__npos"), F.col("neg").alias("__nneg"))
     joined = s.join(nxt, by + ["ordinal"], "left")
     keep = F.col("__npos").isNull() | (F.col("__npos") != F.col("pos")) | (F.col("__nneg") != F.col("neg"))
     kept = joined.filter(keep).select(*by, "score", "cum_pos", "cum_neg", "P", "N")
-    renum = running_sums_desc(kept, "score", {"ordinal": F.lit(1)}, by)
+    renum = running_sums_desc(kept, "score", {"ordinal": F.lit(1)}, by, total_rows=n)
     points = renum.select(
         *by,
         F.col("ordinal").cast("int").alias("ordinal"),

@@ -245,3 +245,29 @@ MAP_LABEL_SQL = """
 SELECT customer_id, CASE WHEN churn = 'Yes' THEN 1 WHEN churn = 'No' THEN 0 END AS label
 FROM (SELECT DISTINCT ON (customer_id) * FROM subscribers)
 """
+
+
+def _decimal_sql(expr: str) -> str:
+    from quarry.plans.requests import _decimal_sql as dec
+
+    return dec(expr)
+
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH s AS (SELECT customer_id, {_decimal_sql('total_charges')} AS tc FROM (SELECT DISTINCT ON (customer_id) * FROM subscribers)),
+m AS (SELECT median(tc) AS med FROM s)
+SELECT customer_id, coalesce(tc, m.med) AS total_charges, tc IS NULL AS imputed FROM s, m
+"""
+
+RATE_BY_SEGMENT_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN churn = 'Yes' THEN 1 ELSE 0 END AS label,
+         CASE WHEN tenure IS NULL THEN NULL WHEN tenure <= 12 THEN '0-12' WHEN tenure <= 24 THEN '13-24'
+              WHEN tenure <= 48 THEN '25-48' WHEN tenure <= 72 THEN '49-72' ELSE '73+' END AS tenure_band
+  FROM (SELECT DISTINCT ON (customer_id) * FROM subscribers) WHERE churn IN ('Yes', 'No')
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS segment, count(*) AS n, sum(label) AS churned, "
+    f"sum(label) / count(*) AS churn_rate FROM s GROUP BY {d}"
+    for d in ["gender", "senior_citizen", "partner", "dependents", "contract", "payment_method", "tenure_band"]
+)

@@ -234,3 +234,44 @@ THRESHOLD_LABEL_SQL = f"""
 WITH p AS (SELECT patient_id, {_decimal_sql('num')} AS num FROM patients)
 SELECT patient_id, CASE WHEN num IS NULL THEN NULL WHEN num > 0 THEN 1 ELSE 0 END AS target FROM p
 """
+
+_PARSED_SQL = COERCE_NUMERIC_SQL
+
+DROP_INCOMPLETE_SQL = f"""
+WITH p AS ({_PARSED_SQL})
+SELECT * FROM p WHERE {' AND '.join(f'{c} IS NOT NULL' for c in PATIENT_FIELDS)}
+"""
+
+IMPUTE_MODE_SQL = f"""
+WITH p AS ({_PARSED_SQL}),
+""" + ",\n".join(
+    f"m_{c} AS (SELECT {c} AS v FROM p WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1)"
+    for c in ("slope", "ca", "thal")
+) + """
+SELECT patient_id, coalesce(slope, (SELECT v FROM m_slope)) AS slope, coalesce(ca, (SELECT v FROM m_ca)) AS ca,
+       coalesce(thal, (SELECT v FROM m_thal)) AS thal,
+       CAST((slope IS NULL)::INT + (ca IS NULL)::INT + (thal IS NULL)::INT AS INTEGER) AS filled
+FROM p
+"""
+
+SUMMARY_STATISTICS_SQL = f"""
+WITH p AS ({_PARSED_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS count, avg({c}) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, min({c}) AS min, "
+    f"quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS p75, max({c}) AS max FROM p"
+    for c in PATIENT_FIELDS
+)
+
+_COMPLETE_SQL = f"""
+SELECT {', '.join(FEATURES)}, CASE WHEN num > 0 THEN 1 ELSE 0 END AS target FROM ({DROP_INCOMPLETE_SQL})
+"""
+
+CORRELATION_MATRIX_SQL = f"""
+WITH d AS ({_COMPLETE_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN "
+    f"{'1.0' if a == b else f'greatest(-1.0, least(1.0, corr({a}, {b})))'} END AS r FROM d"
+    for a in FEATURES + [LABEL]
+    for b in FEATURES + [LABEL]
+)

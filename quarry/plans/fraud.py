@@ -234,3 +234,13 @@ SELECT txn_id, oldbalance_org - newbalance_orig AS delta_orig, newbalance_dest -
        oldbalance_org - newbalance_orig - amount AS error_orig, newbalance_dest - oldbalance_dest - amount AS error_dest
 FROM (SELECT DISTINCT ON (txn_id) * FROM transactions)
 """
+
+CLASS_PROFILE_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) * FROM transactions),
+b AS (SELECT *, CASE WHEN amount < 10 THEN 0 ELSE least(CAST(floor(log10(amount)) AS INTEGER), 9) END AS bin FROM t),
+total AS (SELECT count(*) AS n FROM t)
+SELECT type, is_fraud, count(*) AS n, count(*) / (SELECT n FROM total) AS share, count(amount) AS n_amount,
+       sum(amount) AS total_amount, avg(amount) AS mean_amount, min(amount) AS min_amount, max(amount) AS max_amount,
+       [""" + ", ".join(f"count(*) FILTER (WHERE amount IS NOT NULL AND bin = {i})" for i in range(10)) + """] AS amount_bins
+FROM b GROUP BY type, is_fraud
+"""

@@ -174,3 +174,64 @@ g AS (SELECT hashtag, count(*) AS count FROM t WHERE hashtag IS NOT NULL AND has
 k AS (SELECT *, row_number() OVER (ORDER BY count DESC, hashtag) AS rank FROM g)
 SELECT hashtag, count, CAST(rank AS INTEGER) AS rank FROM k WHERE rank <= 20
 """
+
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NOT_WS = r"[^\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_LETTER_OR_WS = r"[^a-zA-Z\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _clean_sql(expr: str) -> str:
+    out = f"regexp_replace({expr}, 'http{_NOT_WS}+', '', 'g')"
+    out = f"regexp_replace({out}, '@[A-Za-z0-9_]+', '', 'g')"
+    out = f"regexp_replace({out}, '#[A-Za-z0-9_]+', '', 'g')"
+    out = f"regexp_replace({out}, '{_LETTER_OR_WS}', '', 'g')"
+    return f"regexp_replace(lower({out}), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _tokens_sql(expr: str) -> str:
+    return f"list_filter(regexp_split_to_array({expr}, '{_WS}+'), lambda t: length(t) > 0)"
+
+
+CLEAN_TEXT_SQL = f"""
+SELECT post_id, {_clean_sql('content')} AS clean_text FROM (SELECT DISTINCT ON (post_id) * FROM posts)
+"""
+
+POST_DATE_SQL = """
+SELECT post_id, CAST(substr(date, 1, 10) AS DATE) AS post_date FROM (SELECT DISTINCT ON (post_id) * FROM posts)
+"""
+
+REMOVE_STOP_WORDS_SQL = f"""
+WITH s AS (SELECT list(word) AS words FROM stop_words)
+SELECT post_id, list_filter({_tokens_sql(_clean_sql('content'))}, lambda t: NOT list_contains(s.words, t)) AS tokens
+FROM (SELECT DISTINCT ON (post_id) * FROM posts), s
+"""
+
+WORD_FREQUENCIES_SQL = f"""
+WITH p AS (SELECT {_tokens_sql(_clean_sql('content'))} AS toks FROM (SELECT DISTINCT ON (post_id) * FROM posts)),
+w AS (SELECT unnest(toks) AS word FROM p),
+c AS (SELECT word, count(*) AS count FROM w WHERE length(word) >= 2 AND word NOT IN (SELECT word FROM stop_words) GROUP BY 1),
+f AS (
+  SELECT CASE WHEN c.word LIKE '%s' AND c.word NOT LIKE '%ss' AND s.word IS NOT NULL THEN s.word ELSE c.word END AS word, c.count
+  FROM c LEFT JOIN c s ON s.word = substr(c.word, 1, length(c.word) - 1)
+),
+g AS (SELECT word, sum(count) AS count FROM f GROUP BY 1),
+k AS (SELECT *, row_number() OVER (ORDER BY count DESC, word) AS rank FROM g)
+SELECT word, CAST(count AS BIGINT) AS count, count / max(count) OVER () AS weight, CAST(rank AS INTEGER) AS rank
+FROM k WHERE rank <= 200
+"""
+
+DEDUPE_POSTS_SQL = f"""
+WITH p AS (
+  SELECT post_id, regexp_replace(regexp_replace(content, '^RT @[A-Za-z0-9_]+: ', ''), '^{_WS}+|{_WS}+$', '', 'g') AS text_key,
+         CAST(date AS TIMESTAMPTZ) AS instant
+  FROM (SELECT DISTINCT ON (post_id) * FROM posts)
+)
+SELECT arg_min(post_id, (instant, post_id)) AS post_id, text_key, count(*) AS copies FROM p GROUP BY text_key
+"""
+
+SEARCH_POSTS_SQL = """
+WITH p AS (SELECT *, CAST(date AS TIMESTAMPTZ) AS instant FROM (SELECT DISTINCT ON (post_id) * FROM posts)
+           WHERE contains(lower(content), 'vaccine')),
+k AS (SELECT post_id, date, content, row_number() OVER (ORDER BY instant DESC, post_id) AS rank FROM p)
+SELECT post_id, date, content, CAST(rank AS INTEGER) AS rank FROM k WHERE rank <= 1000
+"""

@@ -302,3 +302,73 @@ c AS (
 k AS (SELECT *, row_number() OVER (PARTITION BY package_id ORDER BY matched DESC, sort_name DESC, pos) AS n FROM c)
 SELECT p.package_id, k.name, k.url, k.matched FROM p LEFT JOIN k ON k.package_id = p.package_id AND k.n = 1
 """
+
+CONFORM_SCHEMA_SQL = f"""
+WITH c AS ({_CONFORMED_SQL})
+SELECT request_id, created_date, CAST(year(created_date) AS INTEGER) AS year, strftime(created_date, '%Y-%m') AS month,
+       strftime(created_date, '%A') AS week_day, request_type, status, latitude, longitude
+FROM c
+"""
+
+CALENDAR_PARTS_SQL = f"""
+WITH r AS (SELECT request_id, {_parse_sql('creation_date')} AS t FROM (SELECT DISTINCT ON (request_id) * FROM service_requests))
+SELECT request_id, CAST(year(t) AS INTEGER) AS year, strftime(t, '%Y-%m') AS month, strftime(t, '%A') AS week_day FROM r
+"""
+
+REQUIRE_COLUMNS_SQL = f"""
+WITH c AS ({_CONFORMED_SQL})
+SELECT request_id, created_date, latitude, longitude FROM c WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+COLUMN_USABILITY_SQL = f"""
+WITH c AS ({_CONFORMED_SQL}),
+s AS (
+  SELECT 'request_type' AS "column", count(*) AS n_rows, count(*) FILTER (WHERE request_type IS NULL) AS n_null,
+         count(*) FILTER (WHERE request_type = 'Unknown') AS n_unknown FROM c
+  UNION ALL SELECT 'status', count(*), count(*) FILTER (WHERE status IS NULL), count(*) FILTER (WHERE status = 'Unknown') FROM c
+  UNION ALL SELECT 'latitude', count(*), count(*) FILTER (WHERE latitude IS NULL), 0 FROM c
+  UNION ALL SELECT 'longitude', count(*), count(*) FILTER (WHERE longitude IS NULL), 0 FROM c
+  UNION ALL SELECT 'created_date', count(*), count(*) FILTER (WHERE created_date IS NULL), 0 FROM c
+)
+SELECT "column", true AS present, n_rows, n_null, n_unknown,
+       (n_rows > 0 AND n_null < n_rows AND n_unknown < n_rows) AS usable
+FROM s
+"""
+
+_TYPE_KEY_SQL = _strip_sql(f"regexp_replace(lower(service_request_type), '{_WS_SQL}+', ' ', 'g')")
+
+SEASONAL_VOLUME_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM service_requests),
+p AS (SELECT {_parse_sql('creation_date')} AS created, {_TYPE_KEY_SQL} AS type_key FROM r),
+k AS (
+  SELECT CASE WHEN month(created) IN (12, 1, 2) THEN 'winter' WHEN month(created) IN (3, 4, 5) THEN 'spring'
+              WHEN month(created) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season,
+         CASE WHEN p.type_key IS NULL THEN NULL ELSE coalesce(t.category, 'Other') END AS category
+  FROM p LEFT JOIN type_categories t ON t.raw_type = p.type_key WHERE created IS NOT NULL
+)
+SELECT season, category, count(*) AS count FROM k GROUP BY 1, 2
+"""
+
+RESOLUTION_TIME_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM service_requests),
+p AS (
+  SELECT {_TYPE_KEY_SQL} AS type_key, {_parse_sql('creation_date')} AS created, {_parse_sql('closed_date')} AS closed,
+         lower(trim(status)) AS s
+  FROM r
+),
+q AS (SELECT * FROM p WHERE s = 'closed' AND created IS NOT NULL AND closed IS NOT NULL AND type_key IS NOT NULL)
+SELECT type_key, count(*) FILTER (WHERE closed >= created) AS n,
+       avg(date_diff('microsecond', created, closed) / 3.6e9) FILTER (WHERE closed >= created) AS mean_hours,
+       count(*) FILTER (WHERE closed < created) AS n_invalid
+FROM q GROUP BY 1
+"""
+
+TYPE_MONTHLY_TREND_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM service_requests),
+p AS (SELECT {_TYPE_KEY_SQL} AS type_key, strftime({_parse_sql('creation_date')}, '%Y-%m') AS month FROM r),
+q AS (SELECT * FROM p WHERE month IS NOT NULL),
+tot AS (SELECT month, count(*) AS total FROM q GROUP BY 1),
+top AS (SELECT type_key FROM q WHERE type_key IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, type_key LIMIT 10),
+c AS (SELECT type_key, month, count(*) AS count FROM q WHERE type_key IN (SELECT type_key FROM top) GROUP BY 1, 2)
+SELECT c.type_key, c.month, c.count, c.count / tot.total AS share FROM c JOIN tot USING (month)
+"""

@@ -23,6 +23,26 @@ CASES = [
     (fraud.select_features, fraud.SELECT_FEATURES_SQL),
     (fraud.balance_deltas, fraud.BALANCE_DELTAS_SQL),
     (posts.hashtag_counts, posts.HASHTAG_COUNTS_SQL),
+    (requests.conform_schema, requests.CONFORM_SCHEMA_SQL),
+    (requests.calendar_parts, requests.CALENDAR_PARTS_SQL),
+    (requests.require_columns, requests.REQUIRE_COLUMNS_SQL),
+    (requests.column_usability, requests.COLUMN_USABILITY_SQL),
+    (requests.seasonal_volume, requests.SEASONAL_VOLUME_SQL),
+    (requests.resolution_time, requests.RESOLUTION_TIME_SQL),
+    (requests.type_monthly_trend, requests.TYPE_MONTHLY_TREND_SQL),
+    (clinical.drop_incomplete, clinical.DROP_INCOMPLETE_SQL),
+    (clinical.impute_mode, clinical.IMPUTE_MODE_SQL),
+    (clinical.summary_statistics, clinical.SUMMARY_STATISTICS_SQL),
+    (clinical.correlation_matrix, clinical.CORRELATION_MATRIX_SQL),
+    (churn.impute_median, churn.IMPUTE_MEDIAN_SQL),
+    (churn.rate_by_segment, churn.RATE_BY_SEGMENT_SQL),
+    (fraud.class_profile, fraud.CLASS_PROFILE_SQL),
+    (posts.clean_text_query, posts.CLEAN_TEXT_SQL),
+    (posts.post_date, posts.POST_DATE_SQL),
+    (posts.remove_stop_words, posts.REMOVE_STOP_WORDS_SQL),
+    (posts.word_frequencies, posts.WORD_FREQUENCIES_SQL),
+    (posts.dedupe_posts, posts.DEDUPE_POSTS_SQL),
+    (posts.search_posts, posts.SEARCH_POSTS_SQL),
 ]
 
 
