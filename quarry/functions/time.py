@@ -22,22 +22,19 @@ INSTANT_PATTERN = (
 
 
 def parse_wall_clock(col: Column) -> Column:
-    """Parse request time text to timestamp_ntz; bad or impossible values give null."""
-    text = strip_ws(col)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, WALL_CLOCK_PATTERN, i)
+    """Parse request time text to timestamp_ntz; bad or impossible values give null.
 
-    matched = text.rlike(WALL_CLOCK_PATTERN)
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).cast("decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)"))
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, second
-    )
-    # make_timestamp rolls a 60th second into the next minute; treat it as impossible.
-    return F.when(matched & (second < 60), ts)
+    The text is checked against the accepted layouts, brought to one layout
+    and parsed once as a UTC instant; its microseconds are then laid on the
+    timestamp_ntz epoch, so the wall-clock value never depends on the
+    session time zone (no daylight-saving gaps).
+    """
+    text = strip_ws(col)
+    spaced = F.regexp_replace(text, "T", " ")
+    full = F.when(F.length(text) == 10, F.concat(spaced, F.lit(" 00:00:00"))).otherwise(spaced)
+    instant = F.try_to_timestamp(F.concat(full, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(text.rlike(WALL_CLOCK_PATTERN), F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
 
 
 def post_instant(col: Column) -> Column:

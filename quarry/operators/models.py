@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 # MLlib trees cannot grow deeper than this; "no depth limit" maps to it.
 MAX_TREE_DEPTH = 30
 
@@ -34,6 +36,7 @@ def _vectors(df: DataFrame, features: str, label: str | None) -> DataFrame:
     cols = [array_to_vector(F.col(features).cast("array<double>")).alias("__vec")]
     if label is not None:
         cols.append(F.col(label).cast("double").alias("__label"))
+    ensure_checkpoint_dir(df.sparkSession)
     out = df.select(*cols)
     n = out.count()
     wanted = max(1, -(-n // TRAINING_ROWS_PER_PARTITION))

@@ -11,9 +11,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per key. Rows sharing a key are identical copies, so any serves.
+    """One row per key, for tables whose rows sharing a key are identical copies.
 
-    A hash aggregate on the key alone: partial de-duplication runs before the
-    shuffle, and the key is unique enough that no partition runs hot.
+    dropDuplicates on the key keeps every other column with first(), which
+    the optimizer prunes to the columns the query reads, so the scan stays
+    narrow. Partial de-duplication runs in every task before the shuffle, so
+    a key held by a third of all rows collapses to one row per task first.
     """
     return df.dropDuplicates([key])
