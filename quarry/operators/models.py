@@ -23,6 +23,9 @@ from quarry.session import ensure_checkpoint_dir
 
 # MLlib trees cannot grow deeper than this; "no depth limit" maps to it.
 MAX_TREE_DEPTH = 30
+# Histogram memory per task for a forest: more nodes are split per pass over
+# the data, so deep forests need fewer passes.
+FOREST_MEMORY_MB = 1024
 
 
 # Rows per partition of a training set handed to a tree learner. Each boosting
@@ -83,7 +86,7 @@ def random_forest(
     model = RandomForestClassifier(
         featuresCol="__vec", labelCol="__label", numTrees=num_trees, maxDepth=depth, impurity="gini",
         featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed, maxBins=max_bins,
-        cacheNodeIds=True,
+        cacheNodeIds=True, maxMemoryInMB=FOREST_MEMORY_MB,
     )
     return model.fit(_vectors(train, features, label))
 

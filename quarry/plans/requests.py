@@ -130,7 +130,8 @@ def service_request_report_tables(raw: DataFrame, out_dir: str | None = None, to
     skipped. With out_dir, each table is written as the newest run of its name.
     """
     rows = distinct_by(raw, KEY)
-    conformed = ops.conform_schema(rows, KEY)
+    # Every summary reads the conformed rows: parse them once.
+    conformed = ops.conform_schema(rows, KEY).persist()
     usability = {r["column"]: r["usable"] for r in ops.column_usability(conformed, rows.columns).collect()}
     tables: dict[str, DataFrame] = {}
     if usability["request_type"]:
