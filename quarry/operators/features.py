@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions import keyed_hash, unit_interval
 from quarry.operators.neighbors import nearest_neighbors
@@ -188,5 +187,3 @@ def smote(
     )
     return originals.unionByName(synth)
 
-
-ARRAY_DOUBLE = T.ArrayType(T.DoubleType())

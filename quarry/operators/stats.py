@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -145,7 +144,3 @@ def log_bins(amount: F.Column, bins: int = 10) -> F.Column:
     """Decade bin 0..bins-1: [0, 10) is 0, [10, 100) is 1, ...; negatives in 0, the top bin open-ended."""
     decade = F.floor(F.log10(F.when(amount >= 10, amount))).cast("int")
     return F.when(amount < 10, F.lit(0)).otherwise(F.least(decade, F.lit(bins - 1)))
-
-
-def isfinite(v: float | None) -> bool:
-    return v is not None and math.isfinite(v)

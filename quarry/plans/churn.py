@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions import parse_decimal
 from quarry.operators import clean, metrics, models, sampling
-from quarry.operators.common import ranked
 from quarry.operators.features import assemble, fit_one_hot, fit_scaler
 from quarry.operators.stats import exact_median
 from quarry.session import run_folder
@@ -236,9 +235,6 @@ def model_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def rank_models(summary: DataFrame) -> DataFrame:
-    return ranked(summary, [F.desc("roc_auc"), F.asc("model")])
-
 
 # DuckDB SQL stating what the label mapping returns.
 MAP_LABEL_SQL = """
