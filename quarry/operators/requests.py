@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -176,6 +178,23 @@ def geo_density(located: DataFrame, cell: float = 0.01) -> DataFrame:
     )
 
 
+def smooth_density(cells: DataFrame, radius: int = 1, sigma: float = 1.0) -> DataFrame:
+    """Spread each cell's count over its neighbours with Gaussian weights, for a heat map.
+
+    Every cell sends weight exp(-(dx^2 + dy^2) / (2 sigma^2)) of its count to
+    the cells within `radius` steps; the weights of one cell sum to 1, so the
+    total count is kept. The grid stays sparse: only cells near a request appear.
+    """
+    offsets = [(dx, dy) for dx in range(-radius, radius + 1) for dy in range(-radius, radius + 1)]
+    raw = [math.exp(-(dx * dx + dy * dy) / (2 * sigma * sigma)) for dx, dy in offsets]
+    total = sum(raw)
+    kernel = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(w / total).alias("w")) for (dx, dy), w in zip(offsets, raw)])
+    spread = cells.select("cell_lat", "cell_lon", "count", F.explode(kernel).alias("k"))
+    return spread.groupBy(
+        (F.col("cell_lat") + F.col("k.dx")).alias("cell_lat"), (F.col("cell_lon") + F.col("k.dy")).alias("cell_lon")
+    ).agg(F.sum(F.col("count") * F.col("k.w")).alias("density"))
+
+
 def standardize_categories(raw: DataFrame, categories: DataFrame, key: str = "request_id", column: str = "service_request_type") -> DataFrame:
     """Normalised type key and standard category per request.
 

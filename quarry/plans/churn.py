@@ -99,13 +99,17 @@ def _fit(name: str, train: DataFrame):
     raise ValueError(name)
 
 
-def fit_models(rows: DataFrame, names=MODELS, train_part: str = "train", test_part: str = "test", part: str = "part"):
+def fit_models(
+    rows: DataFrame, names=MODELS, train_part: str = "train", test_part: str = "test", part: str = "part", reference_order: bool = False
+):
     """Fit preprocessing on the training part, then each model on the same prepared rows.
 
-    The prepared features are cached once and shared by every model.
+    The prepared features are cached once and shared by every model. With
+    reference_order the median, scaling and categories are fitted on all
+    rows before the split, as the original analysis did.
     Returns (scored test rows with a model column, fitted models, preprocessor).
     """
-    train_rows = rows.filter(F.col(part) == train_part)
+    train_rows = rows if reference_order else rows.filter(F.col(part) == train_part)
     prep = Preprocessor(train_rows)
     prepared = prep.transform(rows, keep=(KEY, "label", part)).cache()
     train = prepared.filter(F.col(part) == train_part)
@@ -194,10 +198,10 @@ def rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return rows.sparkSession.sql(sql).select("dimension", "segment", "n", F.col("churned").cast("bigint"), "churn_rate")
 
 
-def churn_report_tables(raw: DataFrame, out_dir: str | None = None) -> dict[str, DataFrame]:
+def churn_report_tables(raw: DataFrame, out_dir: str | None = None, reference_order: bool = False) -> dict[str, DataFrame]:
     """Compare the three models on one stratified split; every table is written when out_dir is given."""
     rows = split_customers(labelled(distinct_by(raw, KEY))).cache()
-    scored, _, _ = fit_models(rows)
+    scored, _, _ = fit_models(rows, reference_order=reference_order)
     scored = scored.withColumnRenamed("probability", "score").cache()
     summary = metrics.model_summary(scored, ["model"])
     tables = {

@@ -144,6 +144,7 @@ def service_request_report_tables(raw: DataFrame, out_dir: str | None = None, to
         located = ops.require_columns(conformed, KEY)
         tables["geo_centroid"] = ops.geo_centroid(located)
         tables["geo_density"] = ops.geo_density(located)
+        tables["geo_heat"] = ops.smooth_density(tables["geo_density"])
     if out_dir:
         for name, table in tables.items():
             sinks.write_results(table, out_dir, name)

@@ -250,3 +250,12 @@ def test_hashtags_case_insensitive(spark):
     df = spark.createDataFrame([(1, ["Vax", " vax ", ""]), (2, None), (3, ["VAX", "flu"])], "post_id long, hashtags array<string>")
     out = {r["hashtag"]: r["count"] for r in text.hashtag_counts(df, 20).collect()}
     assert out == {"vax": 3, "flu": 1}
+
+
+def test_smooth_density_keeps_total(spark):
+    cells = spark.createDataFrame([(10, 20, 4), (10, 21, 2), (50, 50, 1)], "cell_lat long, cell_lon long, count long")
+    out = requests.smooth_density(cells, radius=1)
+    total = out.agg(F.sum("density")).first()[0]
+    assert total == pytest.approx(7.0)
+    peak = {(r["cell_lat"], r["cell_lon"]): r["density"] for r in out.collect()}
+    assert peak[(10, 20)] > peak[(11, 20)] > 0
