@@ -9,7 +9,7 @@ from quarry.functions import parse_decimal
 from quarry.operators import clean, metrics, models, sampling
 from quarry.operators.features import assemble, fit_one_hot, fit_scaler
 from quarry.operators.stats import exact_median
-from quarry.session import run_folder
+from quarry.session import materialize, run_folder
 from quarry.sources import sinks
 from quarry.sources.tables import distinct_by, read_table
 
@@ -106,7 +106,7 @@ def fit_models(
 
     The prepared features are cached once and shared by every model. With
     reference_order the median, scaling and categories are fitted on all
-    rows before the split, as the original analysis did.
+    rows before the split (a common shortcut, kept for comparison).
     Returns (scored test rows with a model column, fitted models, preprocessor).
     """
     train_rows = rows if reference_order else rows.filter(F.col(part) == train_part)
@@ -123,7 +123,7 @@ def fit_models(
     out = scored[0]
     for s in scored[1:]:
         out = out.unionByName(s)
-    return out, fitted, prep
+    return materialize(out), fitted, prep
 
 
 def _split_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,6 @@ def cross_validate(spark: SparkSession, folder: str, folds: int = 5) -> DataFram
     for f in range(1, folds + 1):
         part = rows.withColumn("part", F.when(F.col("fold") == f, "test").otherwise("train"))
         scored, _, _ = fit_models(part)
-        scored = scored.cache()
         auc = metrics.roc_auc(scored.withColumnRenamed("probability", "score"), ["model"])
         n = scored.groupBy("model").agg(F.count(F.lit(1)).alias("n"))
         results.append(n.join(auc, "model").select("model", F.lit(f).alias("fold"), "n", F.col("auc").alias("roc_auc")))
@@ -202,7 +201,7 @@ def churn_report_tables(raw: DataFrame, out_dir: str | None = None, reference_or
     """Compare the three models on one stratified split; every table is written when out_dir is given."""
     rows = split_customers(labelled(distinct_by(raw, KEY))).cache()
     scored, _, _ = fit_models(rows, reference_order=reference_order)
-    scored = scored.withColumnRenamed("probability", "score").cache()
+    scored = scored.withColumnRenamed("probability", "score")
     summary = metrics.model_summary(scored, ["model"])
     tables = {
         "summary": summary.select("model", "roc_auc", "precision", "recall"),

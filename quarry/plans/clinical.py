@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clean, metrics, models, neighbors, sampling, stats
 from quarry.operators.features import fit_scaler
-from quarry.session import run_folder
+from quarry.session import materialize, run_folder
 from quarry.sources import sinks
 from quarry.sources.files import PATIENT_FIELDS
 from quarry.sources.tables import read_table
@@ -187,7 +187,7 @@ def clinical_risk_report_tables(patients: DataFrame, out_dir: str | None = None)
     rf = models.score_rows(forest, test, [KEY, LABEL]).select(
         F.lit("random_forest").alias("model"), KEY, F.col(LABEL).alias("label"), F.col("probability").alias("score"), "prediction"
     )
-    scored = knn.unionByName(rf).cache()
+    scored = materialize(knn.unionByName(rf))
     report = metrics.classification_report(scored, ["model"])
     acc = report.filter(F.col("row") == "accuracy").select("model", F.col("f1").alias("accuracy"))
     cls1 = report.filter(F.col("row") == "1").select("model", "precision", "recall", "f1")

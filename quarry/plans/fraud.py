@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import metrics, models, sampling, stats
 from quarry.operators.features import assemble, fit_one_hot, fit_scaler, smote
 from quarry.operators.stats import log_bins
-from quarry.session import run_folder
+from quarry.session import materialize, run_folder
 from quarry.sources import sinks
 from quarry.sources.tables import distinct_by, read_table
 
@@ -73,12 +73,17 @@ def balance_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, share and amount summaries per (type, fraud label), with decade histograms."""
+    """Rows, share and amount summaries per (type, fraud label), with decade histograms.
+
+    One aggregate pass; the share divides by the sum over the (small) grouped
+    result, so no second scan counts the table.
+    """
+    from pyspark.sql import Window
+
     t = transactions(spark, folder)
-    total = t.count()
     amt = F.col("amount")
     b = log_bins(amt)
-    return t.groupBy("type", F.col(LABEL).cast("int").alias("is_fraud")).agg(
+    groups = t.groupBy("type", F.col(LABEL).cast("int").alias("is_fraud")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(amt).alias("n_amount"),
         F.sum(amt).alias("total_amount"),
@@ -86,8 +91,10 @@ def class_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.min(amt).alias("min_amount"),
         F.max(amt).alias("max_amount"),
         F.array(*[F.count_if(amt.isNotNull() & (b == i)) for i in range(10)]).alias("amount_bins"),
-    ).select("type", "is_fraud", "n", (F.col("n") / F.lit(float(total))).alias("share"),
-             "n_amount", "total_amount", "mean_amount", "min_amount", "max_amount", "amount_bins")
+    )
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return groups.select("type", "is_fraud", "n", share.alias("share"),
+                         "n_amount", "total_amount", "mean_amount", "min_amount", "max_amount", "amount_bins")
 
 
 def sample_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +124,8 @@ def training_set(rows: DataFrame, out_dir: str | None = None, reference_order: b
 
     Output columns: txn_id, part, features, label, synthetic. With
     reference_order the features are fitted and rows rebalanced before the
-    split, as the original analysis did (test rows then include synthetic
-    ones and see fitted statistics of themselves).
+    split, a common shortcut kept for comparison: test rows then include
+    synthetic ones and see fitted statistics of themselves.
     """
     rows = rows.cache()
     if reference_order:
@@ -194,7 +201,7 @@ def fraud_report_tables(rows: DataFrame, out_dir: str | None = None, reference_o
     for name in ("random_forest", "boosted_trees"):
         scored, _ = _fit_and_score(training, name)
         parts.append(scored.select(F.lit(name).alias("model"), KEY, "label", F.col("probability").alias("score"), "prediction"))
-    scored = parts[0].unionByName(parts[1]).cache()
+    scored = materialize(parts[0].unionByName(parts[1]))
     summary = metrics.roc_auc(scored, ["model"]).join(metrics.average_precision(scored, ["model"]), "model").select(
         "model", F.col("auc").alias("roc_auc"), F.col("ap").alias("average_precision")
     )

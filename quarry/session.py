@@ -63,3 +63,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write df to the shared checkpoint folder and return it with its lineage cut.
+
+    Scored tables carry the fitted model inside their plan; every query over
+    them would re-plan (and re-ship) the model. A reliable checkpoint leaves a
+    plain table behind, and it survives the loss of an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
