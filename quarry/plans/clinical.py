@@ -89,7 +89,7 @@ def _knn_scores(split: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
 
 def knn_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Test patients scored by the vote of their 5 nearest standardised training patients."""
-    return _knn_scores(split_patients(spark, folder)).select(KEY, "score", "prediction")
+    return _knn_scores(split_patients(spark, folder).cache()).select(KEY, "score", "prediction")
 
 
 def knn_select_k(spark: SparkSession, folder: str, ks=tuple(range(1, 22, 2)), folds: int = 5) -> DataFrame:
@@ -99,7 +99,7 @@ def knn_select_k(spark: SparkSession, folder: str, ks=tuple(range(1, 22, 2)), fo
     context and a candidate in the other four, standardised with that
     context's training statistics, and the search keeps max(ks) neighbours.
     """
-    rows = sampling.stratified_folds(complete_patients(spark, folder), KEY, LABEL, folds, SEED)
+    rows = sampling.stratified_folds(complete_patients(spark, folder), KEY, LABEL, folds, SEED).cache()
     contexts = F.explode(F.filter(F.sequence(F.lit(1), F.lit(folds)), lambda f: f != F.col("fold"))).alias("context")
     as_train = rows.select("*", contexts)
     fit = as_train.groupBy("context").agg(

@@ -128,8 +128,8 @@ def sentiment_report_tables(posts: DataFrame, lexicon: DataFrame, stop_words: Da
     prepared = prepared.cache()
     scored = prepared.join(ops.sentiment_scores(prepared, lexicon, KEY), KEY)
     tables = {
-        "daily_sentiment": daily_sentiment_table(scored),
-        "terms": ops.word_frequencies(prepared, stop_words, 200),
+        "daily_sentiment": daily_sentiment_table(scored).persist(),
+        "terms": ops.word_frequencies(prepared, stop_words, 200).persist(),
         "collocations": ops.collocations(prepared, stop_words),
     }
     if out_dir:
