@@ -235,3 +235,65 @@ WITH p AS (SELECT *, CAST(date AS TIMESTAMPTZ) AS instant FROM (SELECT DISTINCT
 k AS (SELECT post_id, date, content, row_number() OVER (ORDER BY instant DESC, post_id) AS rank FROM p)
 SELECT post_id, date, content, CAST(rank AS INTEGER) AS rank FROM k WHERE rank <= 1000
 """
+
+
+def _sentiment_steps_sql() -> str:
+    steps = []
+    prev = "v0"
+    for d, weight in ((1, 1.0), (2, 0.95), (3, 0.9)):
+        after = {1: "tok", 2: "p1", 3: "p2"}[d]
+        gate = f"({prev} <> 0 AND p{d} IS NOT NULL AND coalesce(k{d}, '') <> 'word')"
+        boosted = f"CASE WHEN {gate} AND k{d} = 'booster' THEN {prev} + w{d} * sign({prev}) * {weight} ELSE {prev} END"
+        steps.append(
+            f"s{d} AS (SELECT *, CASE WHEN {gate.replace(prev, 'b' + str(d))} AND p{d} = 'never' AND {after} IN ('so', 'this') THEN b{d} * 1.25 "
+            f"WHEN {gate.replace(prev, 'b' + str(d))} AND k{d} = 'negation' THEN b{d} * -0.74 ELSE b{d} END AS v{d} "
+            f"FROM (SELECT *, {boosted} AS b{d} FROM {'s' + str(d - 1) if d > 1 else 'x'}))"
+        )
+        prev = f"v{d}"
+    return ",\n".join(steps)
+
+
+# DuckDB SQL stating the lexicon sentiment rules, one compound per post.
+SENTIMENT_SCORE_SQL = f"""
+WITH p AS (
+  SELECT post_id, list_filter({_tokens_sql(_clean_sql('content'))}, lambda t: length(t) >= 2) AS t
+  FROM (SELECT DISTINCT ON (post_id) * FROM posts)
+),
+e AS (SELECT post_id, t, generate_subscripts(t, 1) AS i FROM p),
+y AS (
+  SELECT post_id, i, t[i] AS tok, CASE WHEN i > 1 THEN t[i - 1] END AS p1, CASE WHEN i > 2 THEN t[i - 2] END AS p2,
+         CASE WHEN i > 3 THEN t[i - 3] END AS p3, t[i + 1] AS nxt, coalesce(list_position(t, 'but'), 0) AS but
+  FROM e
+),
+x AS (
+  SELECT y.*, CASE WHEN l0.kind = 'word' AND NOT (tok = 'kind' AND coalesce(nxt, '') = 'of') THEN l0.valence ELSE 0.0 END AS v0,
+         l1.kind AS k1, l1.valence AS w1, l2.kind AS k2, l2.valence AS w2, l3.kind AS k3, l3.valence AS w3
+  FROM y LEFT JOIN lexicon l0 ON l0.token = y.tok LEFT JOIN lexicon l1 ON l1.token = y.p1
+         LEFT JOIN lexicon l2 ON l2.token = y.p2 LEFT JOIN lexicon l3 ON l3.token = y.p3
+),
+{_sentiment_steps_sql()},
+f AS (
+  SELECT post_id, CASE WHEN but > 0 AND i < but THEN v3 * 0.5 WHEN but > 0 AND i > but THEN v3 * 1.5 ELSE v3 END AS v FROM s3
+),
+s AS (SELECT p.post_id, coalesce(sum(f.v), 0.0) AS s FROM p LEFT JOIN f ON f.post_id = p.post_id GROUP BY p.post_id)
+SELECT post_id, round(s / sqrt(s * s + 15.0), 4) AS compound FROM s
+"""
+
+SENTIMENT_CLASS_SQL = f"""
+WITH c AS ({SENTIMENT_SCORE_SQL})
+SELECT post_id, compound, CASE WHEN compound >= 0.05 THEN 'positive' WHEN compound <= -0.05 THEN 'negative' ELSE 'neutral' END AS class
+FROM c
+"""
+
+DAILY_SENTIMENT_SQL = f"""
+WITH c AS ({SENTIMENT_SCORE_SQL}), p AS (SELECT DISTINCT ON (post_id) * FROM posts)
+SELECT CAST(substr(p.date, 1, 10) AS DATE) AS post_date, count(*) AS n, avg(c.compound) AS mean_compound
+FROM p JOIN c USING (post_id) GROUP BY 1
+"""
+
+SENTIMENT_BY_SOURCE_SQL = f"""
+WITH c AS ({SENTIMENT_SCORE_SQL}), p AS (SELECT DISTINCT ON (post_id) * FROM posts)
+SELECT coalesce(p.source_label, '') AS source, count(*) AS n, avg(c.compound) AS mean_compound,
+       avg(CASE WHEN c.compound >= 0.05 THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM p JOIN c USING (post_id) GROUP BY 1
+"""

@@ -25,16 +25,16 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0)) for x in row)
 
 
 def same_rows(spark_df, folder: str, sql: str) -> None:

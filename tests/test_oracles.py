@@ -43,6 +43,10 @@ CASES = [
     (posts.word_frequencies, posts.WORD_FREQUENCIES_SQL),
     (posts.dedupe_posts, posts.DEDUPE_POSTS_SQL),
     (posts.search_posts, posts.SEARCH_POSTS_SQL),
+    (posts.sentiment_score, posts.SENTIMENT_SCORE_SQL),
+    (posts.sentiment_class, posts.SENTIMENT_CLASS_SQL),
+    (posts.daily_sentiment, posts.DAILY_SENTIMENT_SQL),
+    (posts.sentiment_by_source, posts.SENTIMENT_BY_SOURCE_SQL),
 ]
 
 
