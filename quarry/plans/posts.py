@@ -297,3 +297,13 @@ SELECT coalesce(p.source_label, '') AS source, count(*) AS n, avg(c.compound) AS
        avg(CASE WHEN c.compound >= 0.05 THEN 1.0 ELSE 0.0 END) AS positive_share
 FROM p JOIN c USING (post_id) GROUP BY 1
 """
+
+HASHTAG_SENTIMENT_SQL = f"""
+WITH c AS ({SENTIMENT_SCORE_SQL}), p AS (SELECT DISTINCT ON (post_id) * FROM posts),
+t AS (
+  SELECT DISTINCT post_id, lower(regexp_replace(tag, '^{_WS}+|{_WS}+$', '', 'g')) AS hashtag
+  FROM (SELECT post_id, unnest(hashtags) AS tag FROM p WHERE hashtags IS NOT NULL)
+)
+SELECT hashtag, count(*) AS n, avg(c.compound) AS mean_compound
+FROM t JOIN c USING (post_id) WHERE hashtag IS NOT NULL AND hashtag <> '' GROUP BY 1 HAVING count(*) >= 5
+"""

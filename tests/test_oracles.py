@@ -47,6 +47,7 @@ CASES = [
     (posts.sentiment_class, posts.SENTIMENT_CLASS_SQL),
     (posts.daily_sentiment, posts.DAILY_SENTIMENT_SQL),
     (posts.sentiment_by_source, posts.SENTIMENT_BY_SOURCE_SQL),
+    (posts.hashtag_sentiment, posts.HASHTAG_SENTIMENT_SQL),
 ]
 
 
