@@ -374,3 +374,16 @@ top AS (SELECT type_key FROM q WHERE type_key IS NOT NULL GROUP BY 1 ORDER BY co
 c AS (SELECT type_key, month, count(*) AS count FROM q WHERE type_key IN (SELECT type_key FROM top) GROUP BY 1, 2)
 SELECT c.type_key, c.month, c.count, c.count / tot.total AS share FROM c JOIN tot USING (month)
 """
+
+
+def geo_heat(spark: SparkSession, folder: str) -> DataFrame:
+    """The heat-map layer: request counts per 0.01-degree cell spread over neighbouring cells.
+
+    A Gaussian kernel of one cell radius keeps the total count, so the layer
+    can be drawn with any colour scale without losing the volume it shows.
+    """
+    cells = ops.geo_density(ops.require_columns(_conformed(spark, folder), KEY))
+    return ops.smooth_density(cells).select(
+        "cell_lat", "cell_lon", (F.col("cell_lat") * F.lit(0.01)).alias("lat_min"),
+        (F.col("cell_lon") * F.lit(0.01)).alias("lon_min"), "density",
+    )
