@@ -28,23 +28,22 @@ MAX_TREE_DEPTH = 30
 FOREST_MEMORY_MB = 1024
 
 
-# Rows per partition of a training set handed to a tree learner. Each boosting
-# round or tree level is a Spark job over every partition, so small inputs
-# spread over many partitions pay task overhead hundreds of times.
-TRAINING_ROWS_PER_PARTITION = 200_000
+# Work per partition of a training set handed to a learner, in rows times
+# trees grown per pass. Each boosting round or tree level is a Spark job over
+# every partition, so a small input spread over many partitions pays task
+# overhead hundreds of times, while a large one keeps its parallelism.
+WORK_PER_PARTITION = 1_000_000
 
 
-def _vectors(df: DataFrame, features: str, label: str | None) -> DataFrame:
-    """Cached (vector, label) rows, in as few partitions as their size needs."""
+def _vectors(df: DataFrame, features: str, label: str | None, trees: int = 1) -> DataFrame:
+    """Cached (vector, label) rows, in as few partitions as their work needs."""
+    ensure_checkpoint_dir(df.sparkSession)
     cols = [array_to_vector(F.col(features).cast("array<double>")).alias("__vec")]
     if label is not None:
         cols.append(F.col(label).cast("double").alias("__label"))
-    ensure_checkpoint_dir(df.sparkSession)
     out = df.select(*cols)
     n = out.count()
-    wanted = max(1, -(-n // TRAINING_ROWS_PER_PARTITION))
-    parallel = df.sparkSession.sparkContext.defaultParallelism
-    target = min(max(wanted, min(parallel, 4)), max(parallel, wanted))
+    target = max(1, -(-n * trees // WORK_PER_PARTITION))
     if out.rdd.getNumPartitions() > target:
         out = out.coalesce(target)
     return out.cache()
@@ -88,7 +87,7 @@ def random_forest(
         featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed, maxBins=max_bins,
         cacheNodeIds=True, maxMemoryInMB=FOREST_MEMORY_MB,
     )
-    return model.fit(_vectors(train, features, label))
+    return model.fit(_vectors(train, features, label, trees=num_trees))
 
 
 def boosted_trees(
