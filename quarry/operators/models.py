@@ -29,13 +29,15 @@ FOREST_MEMORY_MB = 1024
 
 
 # Work per partition of a training set handed to a learner, in rows times
-# trees grown per pass. Each boosting round or tree level is a Spark job over
-# every partition, so a small input spread over many partitions pays task
-# overhead hundreds of times, while a large one keeps its parallelism.
-WORK_PER_PARTITION = 1_000_000
+# trees times depth. Each boosting round or tree level is a Spark job over
+# every partition, so a small, shallow fit spread over many partitions pays
+# task overhead hundreds of times, while a large or deep fit keeps its
+# parallelism (one boosting round over 100k rows is one task; a 100-tree
+# forest of depth 10 over the same rows spreads over twenty).
+WORK_PER_PARTITION = 5_000_000
 
 
-def _vectors(df: DataFrame, features: str, label: str | None, trees: int = 1) -> DataFrame:
+def _vectors(df: DataFrame, features: str, label: str | None, trees: int = 1, depth: int = 1) -> DataFrame:
     """Cached (vector, label) rows, in as few partitions as their work needs."""
     ensure_checkpoint_dir(df.sparkSession)
     cols = [array_to_vector(F.col(features).cast("array<double>")).alias("__vec")]
@@ -43,7 +45,7 @@ def _vectors(df: DataFrame, features: str, label: str | None, trees: int = 1) ->
         cols.append(F.col(label).cast("double").alias("__label"))
     out = df.select(*cols)
     n = out.count()
-    target = max(1, -(-n * trees // WORK_PER_PARTITION))
+    target = max(1, -(-n * trees * depth // WORK_PER_PARTITION))
     if out.rdd.getNumPartitions() > target:
         out = out.coalesce(target)
     return out.cache()
@@ -68,7 +70,7 @@ def decision_tree(train: DataFrame, features: str = "features", label: str = "la
     model = DecisionTreeClassifier(
         featuresCol="__vec", labelCol="__label", maxDepth=max_depth, impurity="gini", seed=seed, maxBins=max_bins,
     )
-    return model.fit(_vectors(train, features, label))
+    return model.fit(_vectors(train, features, label, depth=max_depth))
 
 
 def random_forest(
@@ -87,7 +89,7 @@ def random_forest(
         featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed, maxBins=max_bins,
         cacheNodeIds=True, maxMemoryInMB=FOREST_MEMORY_MB,
     )
-    return model.fit(_vectors(train, features, label, trees=num_trees))
+    return model.fit(_vectors(train, features, label, trees=num_trees, depth=depth))
 
 
 def boosted_trees(
@@ -108,7 +110,7 @@ def boosted_trees(
         subsamplingRate=row_share, featureSubsetStrategy=str(column_share), lossType="logistic", seed=seed,
         maxBins=max_bins, cacheNodeIds=True, checkpointInterval=10,
     )
-    return model.fit(_vectors(train, features, label))
+    return model.fit(_vectors(train, features, label, depth=max_depth))
 
 
 def score_rows(model, df: DataFrame, keep: Sequence[str], features: str = "features", threshold: float = 0.5) -> DataFrame:
