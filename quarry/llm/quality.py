@@ -137,6 +137,13 @@ def judge_quality(
     )
 
 
+def good_documents(
+    docs: DataFrame, text_col: str = "text", base_rules: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """The rows of docs whose text passes every rule."""
+    return docs.filter(_let(quality_measures(F.col(text_col)), lambda m: all_pass(m, [*base_rules, *rules])))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     return judge_quality(read_table(spark, folder, "documents")).select(

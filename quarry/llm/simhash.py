@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import NO_ID, written
+from quarry.llm.common import KEY, NO_ID, key_columns, written
 from quarry.llm.components import connected_components
 from quarry.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def _fingerprints(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch["text"]), dtype=np.uint64, count=len(batch))
-            yield pa.record_batch([batch["key_id"], pa.array(found.view(np.int64))], names=["key_id", "fp"])
+            yield pa.record_batch([batch["key_id"], batch["key_text"], pa.array(found.view(np.int64))], names=[*KEY, "fp"])
 
     return run
 
@@ -148,23 +148,33 @@ def near_duplicates(
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be 0 to 4")
-    base = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("key_id"), F.col(text_col).cast("binary").alias("text"))
-    rows = written(base.mapInArrow(_fingerprints(shingle), "key_id long, fp long"), "fingerprints")
-    distinct = rows.groupBy("fp").agg(F.min("key_id").alias("least"))
+    base = docs.select(*key_columns(id_col, text_col), F.col(text_col).cast("binary").alias("text"))
+    rows = written(base.mapInArrow(_fingerprints(shingle), "key_id long, key_text int, fp long"), "fingerprints")
+    distinct = rows.groupBy("fp").agg(F.min(F.struct(*KEY)).alias("least"))
     keyed = distinct.select("fp", F.explode(F.array(*_byte_keys(max_bits))).alias("key"))
     links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_link_keys(max_bits), "a long, b long")
     roots = connected_components(links)
     grouped = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
-    lowest = grouped.groupBy("root").agg(F.min("least").alias("component"))
-    classes = grouped.join(lowest, "root").select("fp", "component")
+    lowest = grouped.groupBy("root").agg(F.min("least").alias("first"))
+    classes = grouped.join(lowest, "root").select("fp", "first")
     clean = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
     return rows.join(classes, "fp").select(
         clean("key_id").alias(id_col),
         F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
-        clean("component").alias("component_id"),
+        clean("first.key_id").alias("component_id"),
+        (F.struct(*KEY) == F.col("first")).alias("is_first"),
+        *KEY,
     )
 
 
+def without_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """docs with one row of each group: the one with the smallest number."""
+    first = near_duplicates(docs, id_col, text_col, shingle, max_bits).filter("is_first").select(*KEY).distinct()
+    return docs.select("*", *key_columns(id_col, text_col)).join(first, KEY).dropDuplicates(KEY).select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
