@@ -10,7 +10,7 @@ How the work is spread:
    Equal windows have equal anchors, so only windows that share an anchor need
    to meet. Neighbouring windows with one anchor form a segment; about one
    segment starts every eight words.
-2. Anchors that occur once are dropped. The rest are dealt to shards. An anchor
+2. Anchors found at one place only are dropped. The rest are dealt to shards. An anchor
    with more segments than a shard takes is spread over several.
 3. Each shard indexes its distinct segments (words as symbols) and looks up all
    their windows by backward search. Every window found twice or more belongs to
@@ -247,7 +247,9 @@ def remove_repeated_passages(
         raise ValueError(f"min_words must be {GRAM} or more")
     base = docs.select(*key_columns(id_col, text_col), F.col(text_col).alias("text"))
     segments = base.mapInArrow(_find_segments(min_words, GRAM), "anchor long, key_id long, key_text int, start int, windows int")
-    repeated = written(segments.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"), "anchors")
+    # One place of an anchor serves so many windows; a longer segment has it several times, as in a text that repeats itself.
+    places = F.ceil(F.col("windows") / (min_words - GRAM + 1))
+    repeated = written(segments.groupBy("anchor").agg(F.sum(places).alias("n")).filter("n > 1"), "anchors")
     shards = blocks_for(repeated.agg(F.sum("n")).first()[0] or 0, shard_segments)
     spread = F.ceil(F.col("n") / shard_segments)
     dealt = segments.join(repeated, "anchor").select(

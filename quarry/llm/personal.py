@@ -129,5 +129,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(read_table(spark, folder, "documents"))
     always = F.filter("spans", lambda s: s["kind"].isin(*ALWAYS))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in ALWAYS]
+    of_kind = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(of_kind, kind))).cast("bigint").alias(f"n_{kind}") for kind in ALWAYS]
     return found.select("doc_id", *counts, F.sha2(joined(always), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

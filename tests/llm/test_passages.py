@@ -39,6 +39,7 @@ def made_up_corpus(seed: int) -> list[tuple]:
         for _ in range(rng.randint(0, 6)):
             words += rng.choice(passages) if rng.random() < 0.5 else [rng.choice(vocabulary) for _ in range(rng.randint(1, 30))]
         rows.append((i * 3, rng.choice([" ", "\n", "\t \v"]).join(words)))
+    rows += [(2000 + n, " ".join(f"own{n}-{i}" for i in range(n)) * 9) for n in range(1, 12)]
     rows += [(1000, None), (1001, ""), (1002, "a " * 500), (1003, " a" * 77), (None, rows[5][1]), (-4, rows[7][1])]
     return rows
 
