@@ -58,7 +58,7 @@ def _sliding_min(v: np.ndarray, n: int) -> np.ndarray:
 
 
 def _find_segments(min_words: int, gram: int):
-    """Rows of documents to rows of segments: anchor, first window and number of windows."""
+    """Rows of documents to rows of segments: anchor, first window, number of windows and of the anchor's places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +67,8 @@ def _find_segments(min_words: int, gram: int):
                 n = len(h) - min_words + 1
                 if n < 1:
                     continue
-                anchor = _sliding_min(_rolling(h, gram), min_words - gram + 1)
+                runs, reach = _rolling(h, gram), min_words - gram + 1
+                anchor = _sliding_min(runs, reach)
                 row = np.repeat(np.arange(chunk.n_rows), np.diff(chunk.row_words))
                 whole = row[:n] == row[min_words - 1 :]
                 change = np.ones(n, dtype=bool)
@@ -75,6 +76,12 @@ def _find_segments(min_words: int, gram: int):
                 start = np.flatnonzero(change & whole)
                 breaks = np.append(np.flatnonzero(change | ~whole), n)
                 stop = breaks[np.searchsorted(breaks, start) + 1]
+                # A text that repeats itself within a window can have an anchor at several places of one segment.
+                close = np.zeros(len(runs) + 1, dtype=np.int64)
+                for step in range(1, reach + 1):
+                    close[step + 1 :] |= runs[step:] == runs[: len(runs) - step]
+                close = np.cumsum(close)
+                places = 1 + (close[stop + reach - 1] > close[start]) + (stop - start) // reach
                 rows = pa.array(chunk.first_row + row[start])
                 yield pa.record_batch(
                     [
@@ -83,8 +90,9 @@ def _find_segments(min_words: int, gram: int):
                         batch["key_text"].take(rows),
                         pa.array((start - chunk.row_words[row[start]]).astype(np.int32)),
                         pa.array((stop - start).astype(np.int32)),
+                        pa.array(places.astype(np.int32)),
                     ],
-                    names=["anchor", *KEY, "start", "windows"],
+                    names=["anchor", *KEY, "start", "windows", "places"],
                 )
 
     return run
@@ -246,10 +254,8 @@ def remove_repeated_passages(
     if min_words < GRAM:
         raise ValueError(f"min_words must be {GRAM} or more")
     base = docs.select(*key_columns(id_col, text_col), F.col(text_col).alias("text"))
-    segments = base.mapInArrow(_find_segments(min_words, GRAM), "anchor long, key_id long, key_text int, start int, windows int")
-    # One place of an anchor serves so many windows; a longer segment has it several times, as in a text that repeats itself.
-    places = F.ceil(F.col("windows") / (min_words - GRAM + 1))
-    repeated = written(segments.groupBy("anchor").agg(F.sum(places).alias("n")).filter("n > 1"), "anchors")
+    segments = base.mapInArrow(_find_segments(min_words, GRAM), "anchor long, key_id long, key_text int, start int, windows int, places int")
+    repeated = written(segments.groupBy("anchor").agg(F.sum("places").alias("n")).filter("n > 1"), "anchors")
     shards = blocks_for(repeated.agg(F.sum("n")).first()[0] or 0, shard_segments)
     spread = F.ceil(F.col("n") / shard_segments)
     dealt = segments.join(repeated, "anchor").select(
