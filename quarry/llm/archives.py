@@ -31,6 +31,8 @@ DICTIONARY_BYTES = 16_384
 # The dictionary is trained on this much of each file's first records.
 SAMPLE_BYTES = 1 << 20
 ARCHIVE_BYTES = 64 << 20
+# Archives are read one per task, or several beyond this many.
+MOST_TASKS = 10_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NEEDED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
@@ -235,7 +237,8 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                 if rows:
                     yield make(rows)
 
-    return archives.select("archive").repartition("archive").mapInArrow(run, RECORD + ", payload binary" * with_payload)
+    tasks = max(1, min(archives.count(), MOST_TASKS))
+    return archives.select("archive").repartition(tasks).mapInArrow(run, RECORD + ", payload binary" * with_payload)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,13 @@ from quarry.sources.tables import read_table
 
 # Pieces packed together; large enough that the last, partly filled sequences don't count.
 BLOCK_PIECES = 50_000
-# Words whose ids a Python worker remembers, some 60 MB.
-REMEMBERED = 300_000
+# Words whose ids a Python worker remembers, some 200 MB.
+REMEMBERED = 1_000_000
+MARKS = frozenset(b".,;:!?")
 
 
 class WordTokenizer:
-    """Ids of whole texts, for tokenizers that drop white space and never join across it.
+    """Ids of whole texts, for tokenizers that lower-case, drop white space and never join across it.
 
     Such a tokenizer gives the same ids word by word, so each word is encoded
     once and remembered.
@@ -34,18 +36,19 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        new = list(words - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.known = {}
-            new = list(words)
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
+        # A mark right after a letter is a token of its own, so both parts serve other words too.
+        parts = {w: (w[:-1], w[-1:]) if w[-1] in MARKS and w[-2:-1].isalpha() else (w,) for w in words if w not in self.known}
+        new = list({p for pair in parts.values() for p in pair} - {p for pair in parts.values() for p in pair if p in self.known})
+        for word, e in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            self.known[word] = pack(f"<{len(e.ids)}I", *e.ids)
+        for word, pair in parts.items():
+            self.known[word] = b"".join([self.known[p] for p in pair])
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian 32-bit numbers."""
-        words = (text or "").encode().split()
+        words = (text or "").encode().lower().split()
         try:
             return b"".join([self.known[w] for w in words])
         except KeyError:
@@ -60,6 +63,8 @@ def _cut_pieces(path: str, capacity: int, end_id: int):
     """Documents to pieces of at most `capacity` ids, each document ending in end_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a worker per core; threads of the tokenizer's own would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if path not in _loaded:
             _loaded[path] = WordTokenizer(path)
         encode = _loaded[path].encode
