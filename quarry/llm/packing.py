@@ -21,6 +21,8 @@ from quarry.sources.tables import read_table
 BLOCK_PIECES = 50_000
 # Words whose ids a Python worker remembers, some 200 MB.
 REMEMBERED = 1_000_000
+# How the vocabulary marks the last token of a word.
+WORD_END = "</w>"
 MARKS = frozenset(b".,;:!?")
 
 
@@ -34,15 +36,33 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _add(self, words: list[bytes]) -> None:
+        """Encode new words. Those of letters only go in one text, whose ids part after each word's last token."""
+        plain, other = [], []
+        for w in words:
+            text = w.decode()
+            (plain if text.isalpha() else other).append((w, text))
+        ids = np.array(self.tokenizer.encode(" ".join(text for _, text in plain), add_special_tokens=False).ids, dtype="<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else []
+        if len(ends) == len(plain):
+            data, start = ids.tobytes(), 0
+            for (w, _), stop in zip(plain, (4 * np.asarray(ends)).tolist()):
+                self.known[w], start = data[start:stop], stop
+        else:
+            other += plain
+        for (w, _), e in zip(other, self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)):
+            self.known[w] = pack(f"<{len(e.ids)}I", *e.ids)
 
     def learn(self, words: set[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known = {}
         # A mark right after a letter is a token of its own, so both parts serve other words too.
         parts = {w: (w[:-1], w[-1:]) if w[-1] in MARKS and w[-2:-1].isalpha() else (w,) for w in words if w not in self.known}
-        new = list({p for pair in parts.values() for p in pair} - {p for pair in parts.values() for p in pair if p in self.known})
-        for word, e in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = pack(f"<{len(e.ids)}I", *e.ids)
+        self._add([p for p in {p for pair in parts.values() for p in pair} if p not in self.known])
         for word, pair in parts.items():
             self.known[word] = b"".join([self.known[p] for p in pair])
 
