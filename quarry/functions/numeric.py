@@ -11,11 +11,11 @@ from quarry.functions.text import WHITESPACE, strip_ws
 # then an optional exponent. Rejects NaN, inf, hex and suffixed forms like 1d,
 # all of which a plain cast to double would accept.
 NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-DECIMAL_PATTERN = f"^{NUMBER}$"
+DECIMAL_PATTERN = f"^{NUMBER}\\z"
 # White space at or below U+0020, which the cast to double trims by itself.
 ASCII_WS = r"[\t\n\x0B\f\r\x1C-\x1F ]"
-FAST_PATTERN = f"^{ASCII_WS}*{NUMBER}{ASCII_WS}*$"
-PADDED_PATTERN = f"^[{WHITESPACE}]*{NUMBER}[{WHITESPACE}]*$"
+FAST_PATTERN = f"^{ASCII_WS}*{NUMBER}{ASCII_WS}*\\z"
+PADDED_PATTERN = f"^[{WHITESPACE}]*{NUMBER}[{WHITESPACE}]*\\z"
 
 
 def parse_decimal(col: Column) -> Column:

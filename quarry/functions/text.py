@@ -20,7 +20,7 @@ NOT_WS = f"[^{WHITESPACE}]"
 
 def strip_ws(col: Column) -> Column:
     """Remove Unicode white space at both ends (trim() only removes spaces)."""
-    return F.regexp_replace(col, f"^{WS}+|{WS}+$", "")
+    return F.regexp_replace(col, f"^{WS}+|{WS}+\\z", "")
 
 
 def clean_text(col: Column) -> Column:

@@ -11,13 +11,13 @@ from quarry.functions.text import strip_ws
 # each with an optional fraction of 1 to 6 digits, or a bare 'yyyy-MM-dd'.
 WALL_CLOCK_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?))?$"
+    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?))?\z"
 )
 
 # ISO 8601 instants with a numeric offset or Z, seconds and fraction optional.
 INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 )
 
 
@@ -41,6 +41,9 @@ def post_instant(col: Column) -> Column:
     """The instant of an ISO 8601 text with an offset, as a timestamp (UTC based)."""
     text = strip_ws(col)
     normalised = F.regexp_replace(text, "Z$", "+00:00")
+    normalised = F.regexp_replace(normalised, "([+-][0-9]{2})([0-9]{2})$", "$1:$2")
+    # Instants keep microseconds; further digits are cut.
+    normalised = F.regexp_replace(normalised, r"(\.[0-9]{6})[0-9]+", "$1")
     parsed = F.coalesce(
         F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
         F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),

@@ -28,27 +28,27 @@ MAX_TREE_DEPTH = 30
 FOREST_MEMORY_MB = 1024
 
 
-# Work per partition of a training set handed to a learner, in rows times
-# trees times depth. Each boosting round or tree level is a Spark job over
-# every partition, so a small, shallow fit spread over many partitions pays
-# task overhead hundreds of times, while a large or deep fit keeps its
-# parallelism (one boosting round over 100k rows is one task; a 100-tree
-# forest of depth 10 over the same rows spreads over twenty).
+# Work per partition of a training set, in rows times trees times depth (or
+# times features, where that is more). Each boosting round or tree level is a
+# Spark job over every partition, so a small fit is kept in few of them.
 WORK_PER_PARTITION = 5_000_000
 
 
-def _vectors(df: DataFrame, features: str, label: str | None, trees: int = 1, depth: int = 1) -> DataFrame:
-    """Cached (vector, label) rows, in as few partitions as their work needs."""
+def _vectors(df: DataFrame, features: str, label: str, trees: int = 1, depth: int = 1) -> DataFrame:
+    """Cached (vector, label) rows, placed and ordered by their content.
+
+    Learners draw each tree's rows by partition and position. Placing rows by
+    value makes a seed give the same model however the input was laid out.
+    Values are compared after rounding, as fitted means can differ in their last
+    digits between runs.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    cols = [array_to_vector(F.col(features).cast("array<double>")).alias("__vec")]
-    if label is not None:
-        cols.append(F.col(label).cast("double").alias("__label"))
-    out = df.select(*cols)
-    n = out.count()
-    target = max(1, -(-n * trees * depth // WORK_PER_PARTITION))
-    if out.rdd.getNumPartitions() > target:
-        out = out.coalesce(target)
-    return out.cache()
+    rows = df.select(F.col(features).cast("array<double>").alias("__values"), F.col(label).cast("double").alias("__label"))
+    size = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("__values")).alias("width")).first()
+    parts = max(1, -(-size["n"] * max(trees * depth, size["width"] or 1) // WORK_PER_PARTITION))
+    rows = rows.withColumn("__place", F.transform("__values", lambda x: F.round(x, 6) + F.lit(0.0)))
+    placed = rows.repartition(parts, F.xxhash64("__place", "__label")).sortWithinPartitions("__place", "__label")
+    return placed.select(array_to_vector(F.col("__values")).alias("__vec"), "__label").cache()
 
 
 def logistic_regression(train: DataFrame, features: str = "features", label: str = "label", C: float = 1.0, max_iter: int = 1000):

@@ -12,6 +12,7 @@ from quarry.functions import (
     month_period,
     parse_decimal,
     parse_wall_clock,
+    strip_ws,
     type_key,
     weekday_name,
 )
@@ -248,7 +249,7 @@ def resolution_time(raw: DataFrame, key: str = "request_id") -> DataFrame:
         type_key(F.col("service_request_type")).alias("type_key"),
         created.alias("created"),
         closed.alias("closed"),
-        F.lower(F.trim(F.col("status"))).alias("status_norm"),
+        F.lower(strip_ws(F.col("status"))).alias("status_norm"),
     ).filter(
         (F.col("status_norm") == "closed")
         & F.col("created").isNotNull()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import clean_text, post_instant, strip_ws, tokens
 from quarry.operators.common import broadcast_if_small, top_k
+from quarry.session import materialize
 
 # Booster weights by distance from the scored word (1, 2 or 3 tokens back).
 BOOSTER_WEIGHTS = (1.0, 0.95, 0.9)
@@ -192,11 +193,12 @@ def collocations(posts: DataFrame, stop_words: DataFrame, threshold: float = 30.
                                F.slice("__t", 2, F.greatest(F.size("__t") - 1, F.lit(0))).alias("w2"))).alias("p")
     ).select(F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
     pairs = pairs.join(stop, F.col("w1") == F.col("__stop"), "left_anti").join(stop, F.col("w2") == F.col("__stop"), "left_anti")
-    raw = word_counts(posts, stop_words, text, fold_plurals=False)
-    std = singular_map(raw)
+    # Counts are written once; everything after joins these small tables, not the posts.
+    raw = materialize(word_counts(posts, stop_words, text, fold_plurals=False))
+    std = materialize(singular_map(raw))
     uni = raw.join(std, "word").groupBy(F.col("standard").alias("word")).agg(F.sum("count").alias("count"))
     n_words = raw.agg(F.sum("count")).first()[0] or 0
-    pair_counts = pairs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("c12"))
+    pair_counts = materialize(pairs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("c12")))
     s1 = std.select(F.col("word").alias("w1"), F.col("standard").alias("s1"))
     s2 = std.select(F.col("word").alias("w2"), F.col("standard").alias("s2"))
     u1 = uni.select(F.col("word").alias("s1"), F.col("count").alias("c1"))

@@ -184,17 +184,13 @@ def rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     band = F.when(F.col("tenure").isNull(), F.lit(None).cast("string")).otherwise(band)
     dims = ["gender", "senior_citizen", "partner", "dependents", "contract", "payment_method", "tenure_band"]
     prepared = rows.select(*[F.col(d).cast("string").alias(d) for d in dims[:-1]], band.alias("tenure_band"), "label")
-    prepared.createOrReplaceTempView("__churn_segments")
-    sets = ", ".join(f"({d})" for d in dims)
-    gid = ", ".join(f"grouping({d})" for d in dims)
-    seg = "coalesce(" + ", ".join(f"CASE WHEN grouping({d}) = 0 THEN {d} END" for d in dims) + ")"
-    dim = "CASE " + " ".join(f"WHEN grouping({d}) = 0 THEN '{d}'" for d in dims) + " END"
-    sql = f"""
-        SELECT {dim} AS dimension, {seg} AS segment, count(*) AS n,
-               sum(label) AS churned, sum(label) / count(*) AS churn_rate, {gid}
-        FROM __churn_segments GROUP BY GROUPING SETS ({sets})
-    """
-    return rows.sparkSession.sql(sql).select("dimension", "segment", "n", F.col("churned").cast("bigint"), "churn_rate")
+    grouped = prepared.groupingSets([[d] for d in dims], *dims).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").cast("bigint").alias("churned"), *[F.grouping(d).alias(f"__without_{d}") for d in dims]
+    )
+    pick = lambda value: F.coalesce(*[F.when(F.col(f"__without_{d}") == 0, value(d)) for d in dims])
+    return grouped.select(
+        pick(F.lit).alias("dimension"), pick(F.col).alias("segment"), "n", "churned", (F.col("churned") / F.col("n")).alias("churn_rate")
+    )
 
 
 def churn_report_tables(raw: DataFrame, out_dir: str | None = None, reference_order: bool = False) -> dict[str, DataFrame]:

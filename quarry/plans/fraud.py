@@ -131,7 +131,9 @@ def training_set(rows: DataFrame, out_dir: str | None = None, reference_order: b
     if reference_order:
         feats, names, scaler, _ = build_features(rows, rows)
         balanced = smote(feats.cache(), KEY, "label", "features", 5, SEED)
-        keyed = balanced.withColumn("__k", F.coalesce(F.col(KEY), F.monotonically_increasing_id() * -1 - 1))
+        # Synthetic rows have no number; their values give them a stable one below zero.
+        values = F.xxhash64(F.transform("features", lambda x: F.round(x, 6) + F.lit(0.0)))
+        keyed = balanced.withColumn("__k", F.coalesce(F.col(KEY), -1 - F.abs(F.shiftright(values, 1))))
         split = sampling.stratified_split(keyed, "__k", "label", TEST_SHARE, SEED).drop("__k")
         out = split.select(KEY, "part", "features", "label", "synthetic")
     else:
@@ -146,8 +148,9 @@ def training_set(rows: DataFrame, out_dir: str | None = None, reference_order: b
     if out_dir:
         spark = rows.sparkSession
         sinks.write_results(scaler.to_frame(spark), out_dir, "scaling_statistics")
-        sinks.write_results(out.filter(F.col("part") == "train"), out_dir, "training_rows")
-        sinks.write_results(out.filter(F.col("part") == "test"), out_dir, "test_rows")
+        for part, name in (("train", "training_rows"), ("test", "test_rows")):
+            sinks.write_results(out.filter(F.col("part") == part), out_dir, name)
+        out = sinks.read_results(spark, out_dir, "training_rows").unionByName(sinks.read_results(spark, out_dir, "test_rows"))
     return out, names
 
 

@@ -190,6 +190,8 @@ def combine_report(tables: dict[str, DataFrame]) -> DataFrame:
                 ).alias("p"),
             ).select("summary", "p.item", "p.value", "p.rank")
         )
+    if not parts:
+        return SparkSession.active().createDataFrame([], REPORT_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,17 +8,28 @@ runs stay until a retention job removes them.
 
 from __future__ import annotations
 
-import time
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 FORMATS = ("parquet", "csv", "json")
 
 
 def _run_id() -> str:
-    return "r" + time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:].replace(".", "") + "-" + uuid.uuid4().hex[:8]
+    """A name that sorts by the time of the run."""
+    return f"r{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_runs(spark: SparkSession, base: str, name: str) -> list[str]:
+    """Folders of the finished runs of result `name`, oldest first, as the file listing shows them."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{base.rstrip('/')}/{name}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    runs = [s.getPath() for s in files.listStatus(folder) if s.isDirectory() and s.getPath().getName().startswith("run=")]
+    return sorted(p.toString() for p in runs if files.exists(hadoop.Path(p, "_SUCCESS")))
 
 
 def write_results(df: DataFrame, base: str, name: str, fmt: str = "parquet") -> str:
@@ -34,18 +45,13 @@ def write_results(df: DataFrame, base: str, name: str, fmt: str = "parquet") ->
 
 
 def read_results(spark: SparkSession, base: str, name: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Read the newest committed run of result `name`."""
-    folder = f"{base.rstrip('/')}/{name}"
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
-    runs = reader.load(folder).select("run").distinct()
-    latest = runs.agg(F.max("run")).first()[0]
-    if latest is None:
+    """Read the newest committed run of result `name`, also if it has no rows."""
+    runs = committed_runs(spark, base, name)
+    if not runs:
         raise FileNotFoundError(f"no committed run of {name} under {base}")
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"')
-        if schema is not None:
-            reader = reader.schema(schema)
-    return reader.load(f"{folder}/run={latest}")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(runs[-1])

@@ -69,3 +69,16 @@ def test_written_date_fails_on_bad_text(spark):
 def test_labels(spark):
     assert one_col(spark, ["Yes", "No", "yes", " Yes", None], map_label) == [1, 0, None, None, None]
     assert one_col(spark, [0.0, -0.0, 1.0, 4.0, None], threshold_label, "double") == [0, 0, 1, 1, None]
+
+
+def test_instants_with_short_offsets_and_long_fractions(spark):
+    texts = ["2025-03-01T10:00:00+0500", "2025-03-01T10:00:00.1234567-03:30", "2025-03-01T10:00Z", "2025-03-01T10:00:00.123456789+0000", "2025-03-01T10:00:00+05"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_micros(post_instant(F.col("t"))).alias("m")).collect()
+    start = 1740823200000000
+    assert [r["m"] for r in rows] == [start - 5 * 3600 * 10**6, start + 12600 * 10**6 + 123456, start, start + 123456, None]
+
+
+def test_numbers_padded_with_any_white_space(spark):
+    pads = [c for c in map(chr, range(0x3001)) if c.isspace()]
+    df = spark.createDataFrame([(f"1.5{c}",) for c in pads] + [(f"{c}1.5{c}",) for c in pads], "t string")
+    assert {r["v"] for r in df.select(parse_decimal(F.col("t")).alias("v")).collect()} == {1.5}

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import features, metrics, models
+from quarry.operators import features, metrics, models, text
 from quarry.plans import fraud, posts, requests
 
 
@@ -75,3 +75,26 @@ def test_scan_prunes_columns(spark, sf01):
     plan = _plan(requests.geo_centroid(spark, sf01))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ward" not in scan and "division" not in scan and "latitude" in scan
+
+
+def test_forest_does_not_depend_on_layout(spark):
+    df = planted(spark)
+    test = df.filter("id % 5 = 0")
+    found = []
+    for laid_out in (df.repartition(3, "id"), df.orderBy(F.rand(1)).repartition(8)):
+        forest = models.random_forest(laid_out, num_trees=10, max_depth=5)
+        found.append(sorted((r["id"], r["probability"]) for r in models.score_rows(forest, test, ["id"]).collect()))
+    assert found[0] == found[1]
+
+
+def test_request_report_of_no_rows(spark, sf001):
+    none = spark.read.parquet(f"{sf001}/service_requests.parquet").limit(0)
+    assert requests.combine_report(requests.service_request_report_tables(none)).count() == 0
+
+
+def test_planted_collocation_is_promoted(spark):
+    # Made-up posts for the test: one pair always stands together.
+    rows = [(f"vaccine passport word{i % 7} talk{i % 5}",) for i in range(60)] + [(f"other words{i % 9} here",) for i in range(60)]
+    found = {r["term"]: r["count"] for r in text.collocations(
+        spark.createDataFrame(rows, "clean_text string"), spark.createDataFrame([("the",)], "word string")).collect()}
+    assert found["vaccine passport"] == 60 and "vaccine" not in found and "passport" not in found

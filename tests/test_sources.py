@@ -82,3 +82,16 @@ def test_results_reader_sees_only_the_newest_run(spark):
         sinks.write_results(second, base, f"t_{fmt}", fmt)
         got = [tuple(r) for r in sinks.read_results(spark, base, f"t_{fmt}", fmt).select("status", "count").collect()]
         assert got == [("a", 5)]
+
+
+def test_results_reader_after_an_empty_and_an_unfinished_run(spark):
+    base = scratch()
+    rows = spark.createDataFrame([("a", 1)], "status string, count long")
+    sinks.write_results(rows, base, "t")
+    sinks.write_results(rows.limit(0), base, "t")
+    assert sinks.read_results(spark, base, "t").count() == 0
+    late = sinks.write_results(rows, base, "t")
+    os.rename(os.path.join(late, "_SUCCESS"), os.path.join(late, "_later"))
+    assert sinks.read_results(spark, base, "t").count() == 0
+    names = [sinks._run_id() for _ in range(50)]
+    assert [n[:22] for n in names] == sorted(n[:22] for n in names)
