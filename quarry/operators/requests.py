@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import (
@@ -237,34 +237,38 @@ def seasonal_volume(raw: DataFrame, categories: DataFrame, key: str = "request_i
     )
 
 
-def resolution_time(raw: DataFrame, key: str = "request_id") -> DataFrame:
-    """Mean hours from creation to closure of closed requests, per normalised type.
-
-    Requests that close before they open are not averaged but counted in
-    n_invalid. Open, cancelled and unparsed requests are left out.
-    """
+def _resolution(raw: DataFrame, group: Column, name: str) -> DataFrame:
+    """Closed requests per group: n and mean hours from creation to closure, and those closed before they opened."""
     created = parse_wall_clock(F.col("creation_date"))
     closed = parse_wall_clock(F.col("closed_date"))
     rows = raw.select(
-        type_key(F.col("service_request_type")).alias("type_key"),
-        created.alias("created"),
-        closed.alias("closed"),
-        F.lower(strip_ws(F.col("status"))).alias("status_norm"),
+        group.alias(name), created.alias("created"), closed.alias("closed"), F.lower(strip_ws(F.col("status"))).alias("status_norm")
     ).filter(
-        (F.col("status_norm") == "closed")
-        & F.col("created").isNotNull()
-        & F.col("closed").isNotNull()
-        & F.col("type_key").isNotNull()
+        (F.col("status_norm") == "closed") & F.col("created").isNotNull() & F.col("closed").isNotNull() & F.col(name).isNotNull()
     )
     gap_hours = F.expr("timestampdiff(MICROSECOND, created, closed)") / F.lit(3.6e9)
     valid = F.col("closed") >= F.col("created")
-    return rows.groupBy("type_key").agg(
+    return rows.groupBy(name).agg(
         F.count_if(valid).alias("n"),
         F.avg(F.when(valid, gap_hours)).alias("mean_hours"),
         F.count_if(~valid).alias("n_invalid"),
     )
 
 
+def resolution_time(raw: DataFrame) -> DataFrame:
+    """Mean hours from creation to closure of closed requests, per normalised type.
+
+    Requests that close before they open are not averaged but counted in
+    n_invalid. Open, cancelled and unparsed requests are left out.
+    """
+    return _resolution(raw, type_key(F.col("service_request_type")), "type_key")
+
+
+def resolution_by_ward(raw: DataFrame) -> DataFrame:
+    """The same per ward as written; null and 'Unknown' wards are left out."""
+    return _resolution(raw.filter("ward != 'Unknown'"), F.col("ward"), "ward")
+
+
 def area_hotspots(raw: DataFrame, n: int = 10, column: str = "ward") -> DataFrame:
     """The n areas with the most requests that have a parseable date.
 

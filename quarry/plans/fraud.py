@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics, models, sampling, stats
@@ -78,7 +78,6 @@ def class_profile(spark: SparkSession, folder: str) -> DataFrame:
     One aggregate pass; the share divides by the sum over the (small) grouped
     result, so no second scan counts the table.
     """
-    from pyspark.sql import Window
 
     t = transactions(spark, folder)
     amt = F.col("amount")
@@ -254,3 +253,32 @@ SELECT type, is_fraud, count(*) AS n, count(*) / (SELECT n FROM total) AS share,
        [""" + ", ".join(f"count(*) FILTER (WHERE amount IS NOT NULL AND bin = {i})" for i in range(10)) + """] AS amount_bins
 FROM b GROUP BY type, is_fraud
 """
+
+
+def fraud_type_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, frauds and fraud rate per type and month, with the change since the type's last month.
+
+    Closed months and the current ledger are counted together; one row per type
+    and month meets in the window.
+    """
+    parts = [distinct_by(read_table(spark, folder, t), KEY).select("type", "event_time", LABEL) for t in ("ledger_history", "transactions")]
+    rows = parts[0].unionByName(parts[1])
+    months = rows.groupBy("type", F.date_format("event_time", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("frauds")
+    )
+    rate = F.col("frauds") / F.col("n")
+    return months.withColumn("fraud_rate", rate).withColumn(
+        "rate_change", F.col("fraud_rate") - F.lag("fraud_rate").over(Window.partitionBy("type").orderBy("month"))
+    )
+
+
+FRAUD_TYPE_DRIFT_SQL = """
+WITH r AS (
+  SELECT type, event_time, is_fraud FROM (SELECT DISTINCT ON (txn_id) * FROM ledger_history)
+  UNION ALL SELECT type, event_time, is_fraud FROM (SELECT DISTINCT ON (txn_id) * FROM transactions)
+),
+m AS (
+  SELECT type, strftime(event_time, '%Y-%m') AS month, count(*) AS n, count(*) FILTER (WHERE is_fraud = 1) AS frauds FROM r GROUP BY 1, 2
+)
+SELECT *, frauds / n AS fraud_rate, frauds / n - lag(frauds / n) OVER (PARTITION BY type ORDER BY month) AS rate_change FROM m
+"""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import clean_text, written_date
+from quarry.functions import clean_text, strip_ws, written_date
 from quarry.operators import text as ops
 from quarry.operators.common import ranked
 from quarry.session import run_folder
@@ -61,6 +61,23 @@ def daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return daily_sentiment_table(_scored(spark, folder))
 
 
+def sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean compound score per hour of day as written, and how far it lies from the mean of each post's own day.
+
+    The second figure shows the daily rhythm without the days' highs and lows.
+    Posts are first summed up per day and hour.
+    """
+    posts = _posts(spark, folder)
+    scores = ops.sentiment_scores(posts.select(KEY, clean_text(F.col("content")).alias("clean_text")), read_table(spark, folder, "lexicon"), KEY)
+    hour = F.substring(strip_ws(F.col("date")), 12, 2).cast("int")
+    timed = posts.select(KEY, written_date(F.col("date")).alias("day"), hour.alias("hour")).join(scores, KEY)
+    cells = timed.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("compound").alias("total"))
+    whole_day = Window.partitionBy("day")
+    shifted = cells.withColumn("shift", F.col("total") - F.col("n") * F.sum("total").over(whole_day) / F.sum("n").over(whole_day))
+    total = F.sum("n")
+    return shifted.groupBy("hour").agg(total.alias("n"), (F.sum("total") / total).alias("mean_compound"), (F.sum("shift") / total).alias("mean_shift"))
+
+
 def sentiment_class(spark: SparkSession, folder: str) -> DataFrame:
     """Positive, neutral or negative class of each post."""
     s = sentiment_score(spark, folder)

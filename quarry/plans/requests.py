@@ -85,7 +85,12 @@ def seasonal_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolution_time(spark: SparkSession, folder: str) -> DataFrame:
     """Mean hours to closure per normalised request type."""
-    return ops.resolution_time(_requests(spark, folder), KEY)
+    return ops.resolution_time(_requests(spark, folder))
+
+
+def request_resolution_by_ward(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hours to closure per ward, to see which areas wait longest."""
+    return ops.resolution_by_ward(_requests(spark, folder))
 
 
 def area_hotspots(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,6 +372,18 @@ SELECT type_key, count(*) FILTER (WHERE closed >= created) AS n,
 FROM q GROUP BY 1
 """
 
+REQUEST_RESOLUTION_BY_WARD_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM service_requests),
+p AS (
+  SELECT ward, {_parse_sql('creation_date')} AS created, {_parse_sql('closed_date')} AS closed, lower(trim(status)) AS s FROM r
+),
+q AS (SELECT * FROM p WHERE s = 'closed' AND created IS NOT NULL AND closed IS NOT NULL AND ward != 'Unknown')
+SELECT ward, count(*) FILTER (WHERE closed >= created) AS n,
+       avg(date_diff('microsecond', created, closed) / 3.6e9) FILTER (WHERE closed >= created) AS mean_hours,
+       count(*) FILTER (WHERE closed < created) AS n_invalid
+FROM q GROUP BY 1
+"""
+
 TYPE_MONTHLY_TREND_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM service_requests),
 p AS (SELECT {_TYPE_KEY_SQL} AS type_key, strftime({_parse_sql('creation_date')}, '%Y-%m') AS month FROM r),

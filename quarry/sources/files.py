@@ -64,9 +64,10 @@ POST_JSON_SCHEMA = T.StructType(
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
     infer: bool = False,
     null_tokens: Sequence[str] = ("",),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header line.
 
@@ -74,13 +75,14 @@ def read_csv(
     on inference; infer=True samples the files instead. Fields keep their
     leading and trailing spaces. Quoted fields use '"' with inner quotes
     doubled. Text values equal to one of null_tokens become null, so an empty
-    field reads as null whether it was quoted or not.
+    field reads as null whether it was quoted or not. With multi_line, quoted
+    fields may hold line breaks; each file is then read by one task.
     """
     reader = (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

@@ -48,6 +48,8 @@ CASES = [
     (posts.daily_sentiment, posts.DAILY_SENTIMENT_SQL),
     (posts.sentiment_by_source, posts.SENTIMENT_BY_SOURCE_SQL),
     (posts.hashtag_sentiment, posts.HASHTAG_SENTIMENT_SQL),
+    (requests.request_resolution_by_ward, requests.REQUEST_RESOLUTION_BY_WARD_SQL),
+    (fraud.fraud_type_drift, fraud.FRAUD_TYPE_DRIFT_SQL),
 ]
 
 
@@ -56,3 +58,10 @@ CASES = [
 def test_matches_sql(spark, request, query, sql, which):
     folder = request.getfixturevalue(which)
     same_rows(query(spark, folder), folder, sql)
+
+
+def test_sentiment_by_hour_laws(spark, sf01):
+    """Every distinct post counts once, and shifts from the day's mean cancel out."""
+    rows = posts.sentiment_by_hour(spark, sf01).collect()
+    assert sum(r["n"] for r in rows) == spark.read.parquet(f"{sf01}/posts.parquet").select("post_id").distinct().count()
+    assert abs(sum(r["n"] * r["mean_shift"] for r in rows)) < 1e-6 and len({r["hour"] for r in rows}) == len(rows)
