@@ -27,11 +27,11 @@ from quarry.sources.tables import read_table
 
 
 def _line_pairs(docs: DataFrame, text_col: str) -> DataFrame:
-    """One row per line that holds a word: its number, hash and the next one's hash."""
+    """One row per line that holds a word: its number, hash and the next one's hash. Repeated rows count once."""
     hashes = F.transform(
         F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(WORD_PATTERN)), lambda line: F.xxhash64(line)
     )
-    rows = docs.select(*KEY, hashes.alias("h")).select(
+    rows = docs.select(*KEY, hashes.alias("h")).dropDuplicates(KEY).select(
         *KEY, F.posexplode(F.arrays_zip(F.col("h").alias("a"), F.slice("h", F.lit(2), F.size("h")).alias("b"))).alias("at", "pair")
     )
     return rows.select(*KEY, "at", F.col("pair.a").alias("a"), F.col("pair.b").alias("b"))
@@ -53,7 +53,7 @@ def repeated_runs(docs: DataFrame, text_col: str, min_lines: int) -> DataFrame:
     """Places (key, at) from which min_lines lines also stand earlier."""
     if min_lines < 2:
         raise ValueError("min_lines must be 2 or more")
-    places = _ranked(_line_pairs(docs.dropDuplicates(KEY), text_col))
+    places = _ranked(_line_pairs(docs, text_col))
     length = 2
     while length < min_lines:
         step = min(length, min_lines - length)
