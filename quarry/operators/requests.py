@@ -324,3 +324,34 @@ def latest_resource(packages: DataFrame, key: str = "package_id") -> DataFrame:
     chosen = cands.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).select(key, "name", "url", "matched")
     ids = packages.select(key).distinct()
     return ids.join(chosen, key, "left")
+
+
+def monthly_backlog(raw: DataFrame, finished: tuple[str, ...] = ("closed", "cancelled")) -> DataFrame:
+    """Requests opened, ended and still open at the end of each month, per division.
+
+    A finished request ends at its closing time, and is left out if that does
+    not parse or lies before its creation; any other request is open. Months
+    in which a division had no change are absent. The running count is over one
+    row per division and month.
+    """
+    from pyspark.sql import Window
+
+    rows = raw.select(
+        "division",
+        parse_wall_clock(F.col("creation_date")).alias("created"),
+        F.coalesce(F.lower(strip_ws(F.col("status"))).isin(*finished), F.lit(False)).alias("finished"),
+        parse_wall_clock(F.col("closed_date")).alias("closed"),
+    ).filter("created is not null and (not finished or closed >= created)")
+    changes = F.array_compact(
+        F.array(
+            F.struct(month_period(F.col("created")).alias("month"), F.lit(1).alias("opened"), F.lit(0).alias("ended")),
+            F.when(F.col("finished"), F.struct(month_period(F.col("closed")).alias("month"), F.lit(0).alias("opened"), F.lit(1).alias("ended"))),
+        )
+    )
+    months = (
+        rows.select("division", F.explode(changes).alias("c"))
+        .groupBy("division", "c.month")
+        .agg(F.sum("c.opened").alias("opened"), F.sum("c.ended").alias("ended"))
+    )
+    so_far = Window.partitionBy("division").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("open_at_end", F.sum(F.col("opened") - F.col("ended")).over(so_far))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics, models, sampling, stats
+from quarry.operators.activity import account_activity
 from quarry.operators.features import assemble, fit_one_hot, fit_scaler, smote
 from quarry.operators.stats import log_bins
 from quarry.session import materialize, run_folder
@@ -29,6 +30,11 @@ def transactions(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_by(read_table(spark, folder, "transactions"), KEY)
 
 
+def account_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's payer and payee activity over the 24 hours before it."""
+    return account_activity(transactions(spark, folder))
+
+
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """Key, model features and label; flags, accounts and times dropped."""
     return transactions(spark, folder).select(KEY, *NUMERIC[:1], "type", *NUMERIC[1:], F.col(LABEL).alias("label"))
@@ -282,3 +288,16 @@ m AS (
 )
 SELECT *, frauds / n AS fraud_rate, frauds / n - lag(frauds / n) OVER (PARTITION BY type ORDER BY month) AS rate_change FROM m
 """
+
+_DAY_BEFORE_SQL = "ORDER BY event_time RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+
+ACCOUNT_VELOCITY_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (txn_id) * FROM transactions)
+SELECT txn_id,
+       CASE WHEN name_orig IS NULL OR event_time IS NULL THEN 0 ELSE count(*) OVER payer END AS payer_n,
+       CASE WHEN name_orig IS NULL OR event_time IS NULL THEN 0.0 ELSE coalesce(sum(amount) OVER payer, 0.0) END AS payer_amount,
+       CASE WHEN name_dest IS NULL OR event_time IS NULL THEN 0 ELSE count(*) OVER payee END AS payee_n,
+       CASE WHEN name_dest IS NULL OR event_time IS NULL THEN 0.0 ELSE coalesce(sum(amount) OVER payee, 0.0) END AS payee_amount
+FROM t
+WINDOW payer AS (PARTITION BY name_orig {_DAY_BEFORE_SQL}), payee AS (PARTITION BY name_dest {_DAY_BEFORE_SQL})
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import clean_text, strip_ws, written_date
 from quarry.operators import text as ops
 from quarry.operators.common import ranked
+from quarry.operators.spread import retweet_sources, spread_of_posts
 from quarry.session import run_folder
 from quarry.sources import sinks
 from quarry.sources.tables import distinct_by, read_table
@@ -52,6 +53,14 @@ def sentiment_score(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sentiment_scores(posts, read_table(spark, folder, "lexicon"), KEY)
 
 
+def viral_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that others spread: direct and total retweets, levels of retweeting, and the post's own sentiment."""
+    posts = _posts(spark, folder)
+    reach = spread_of_posts(retweet_sources(posts))
+    origins = posts.join(reach.select(KEY), KEY, "left_semi").select(KEY, clean_text(F.col("content")).alias("clean_text"))
+    return reach.join(ops.sentiment_scores(origins, read_table(spark, folder, "lexicon"), KEY), KEY)
+
+
 def daily_sentiment_table(scored: DataFrame) -> DataFrame:
     return scored.groupBy("post_date").agg(F.count(F.lit(1)).alias("n"), F.avg("compound").alias("mean_compound"))
 

@@ -103,6 +103,11 @@ def type_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return ops.type_monthly_trend(_requests(spark, folder), 10)
 
 
+def request_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each division's opened, ended and still open requests, month by month."""
+    return ops.monthly_backlog(_requests(spark, folder))
+
+
 def latest_resource(spark: SparkSession, folder: str) -> DataFrame:
     """The chosen service-request archive of each stored catalogue response."""
     return ops.latest_resource(read_table(spark, folder, "portal_packages"))
@@ -406,3 +411,18 @@ def geo_heat(spark: SparkSession, folder: str) -> DataFrame:
         "cell_lat", "cell_lon", (F.col("cell_lat") * F.lit(0.01)).alias("lat_min"),
         (F.col("cell_lon") * F.lit(0.01)).alias("lon_min"), "density",
     )
+
+REQUEST_BACKLOG_SQL = f"""
+WITH r AS (
+  SELECT division, {_parse_sql('creation_date')} AS created, {_parse_sql('closed_date')} AS closed,
+         coalesce(lower({_strip_sql('status')}) IN ('closed', 'cancelled'), false) AS finished
+  FROM (SELECT DISTINCT ON (request_id) * FROM service_requests)
+),
+k AS (SELECT * FROM r WHERE created IS NOT NULL AND (NOT finished OR closed >= created)),
+e AS (
+  SELECT division, strftime(created, '%Y-%m') AS month, 1 AS opened, 0 AS ended FROM k
+  UNION ALL SELECT division, strftime(closed, '%Y-%m'), 0, 1 FROM k WHERE finished
+),
+m AS (SELECT division, month, CAST(sum(opened) AS BIGINT) AS opened, CAST(sum(ended) AS BIGINT) AS ended FROM e GROUP BY ALL)
+SELECT *, CAST(sum(opened - ended) OVER (PARTITION BY division ORDER BY month) AS BIGINT) AS open_at_end FROM m
+"""

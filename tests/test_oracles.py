@@ -50,6 +50,8 @@ CASES = [
     (posts.hashtag_sentiment, posts.HASHTAG_SENTIMENT_SQL),
     (requests.request_resolution_by_ward, requests.REQUEST_RESOLUTION_BY_WARD_SQL),
     (fraud.fraud_type_drift, fraud.FRAUD_TYPE_DRIFT_SQL),
+    (requests.request_backlog, requests.REQUEST_BACKLOG_SQL),
+    (fraud.account_velocity, fraud.ACCOUNT_VELOCITY_SQL),
 ]
 
 
