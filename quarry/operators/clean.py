@@ -71,3 +71,15 @@ def impute_median(df: DataFrame, column: str, median: float | None = None, flag:
     fill = F.lit(median).cast("double") if median is not None else F.lit(None).cast("double")
     out = df.withColumn(flag, F.col(column).isNull()).withColumn(column, F.coalesce(F.col(column), fill))
     return out, median
+
+
+def with_record_key(df: DataFrame, key: str) -> DataFrame:
+    """Give rows without a key a text key made from their values; equal rows are numbered.
+
+    Equal rows are counted and written out again with their numbers, so the
+    keys do not depend on the order of the rows and no task sorts a large
+    group of copies.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    numbered = copies.select(*df.columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__n"))).alias("__copy"))
+    return numbered.select(F.md5(F.to_json(F.struct(*df.columns, "__copy"))).alias(key), *df.columns)

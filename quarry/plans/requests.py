@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import requests as ops
-from quarry.session import run_folder
+from quarry.operators.forecast import monthly_forecast
+from quarry.session import materialize, run_folder
 from quarry.sources import sinks
 from quarry.sources.tables import distinct_by, read_table
 
@@ -108,6 +109,24 @@ def request_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return ops.monthly_backlog(_requests(spark, folder))
 
 
+def request_forecast(spark: SparkSession, folder: str, test_year: int = 2025) -> DataFrame:
+    """Monthly requests per category: the test year forecast beside what came, then the year after it."""
+    rows = _requests(spark, folder)
+    category = ops.standardize_categories(rows, read_table(spark, folder, "type_categories"), KEY).select(KEY, "category")
+    created = ops.parse_created(rows).filter(F.year("created_date") <= test_year)
+    counts = materialize(
+        created.join(category.filter("category is not null"), KEY)
+        .groupBy("category", F.year("created_date").alias("year"), F.month("created_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    expected = monthly_forecast(counts, test_year).unionByName(monthly_forecast(counts, test_year + 1))
+    known = expected.join(counts, ["category", "year", "month"], "left")
+    return known.select(
+        "category", F.format_string("%04d-%02d", "year", "month").alias("month"), "forecast",
+        F.when(F.col("year") == test_year, F.coalesce("count", F.lit(0))).alias("actual"),
+    )
+
+
 def latest_resource(spark: SparkSession, folder: str) -> DataFrame:
     """The chosen service-request archive of each stored catalogue response."""
     return ops.latest_resource(read_table(spark, folder, "portal_packages"))

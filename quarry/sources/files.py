@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator, Sequence
 
@@ -123,6 +124,43 @@ def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str] = P
     return raw.select(*[parse_decimal(F.col(n)).alias(n) for n in names])
 
 
+def standard_heading(heading: str) -> str:
+    """A publisher's heading as a column name: 'Creation Date' becomes 'creation_date'."""
+    return re.sub(r"[^a-z0-9]+", "_", heading.lower()).strip("_")
+
+
+def _csv_chunks(archive: str, content: bytes, rows: int) -> Iterator[pd.DataFrame]:
+    """The archive's first CSV member in chunks of text columns under standard names."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        member = next((i for i in zf.infolist() if i.filename.lower().endswith(".csv")), None)
+        if member is None:
+            raise ValueError(f"archive {archive} has no CSV member")
+        with zf.open(member) as raw:
+            text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
+            for chunk in pd.read_csv(text, dtype=str, keep_default_na=False, na_values=[""], chunksize=rows):
+                yield chunk.rename(columns=standard_heading)
+
+
+def zip_csv_columns(spark: SparkSession, folder: str, columns: Sequence[str] = REQUEST_FIELDS, glob: str = "*.zip") -> list[str]:
+    """Those of `columns` that at least one archive's header line names.
+
+    Passed to read_zip_csv, it keeps a column that no archive has out of the
+    table, so that later steps can tell it from one that is empty.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+
+    def headings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                first = next(_csv_chunks(path, content, 1), None)
+                if first is not None:
+                    yield pd.DataFrame({"name": list(first.columns)}, dtype=object)
+
+    found = files.mapInPandas(headings, "name string").filter(F.col("name").isin(list(columns))).distinct()
+    names = {r["name"] for r in found.collect()}
+    return [c for c in columns if c in names]
+
+
 def read_zip_csv(
     spark: SparkSession,
     folder: str,
@@ -132,8 +170,10 @@ def read_zip_csv(
 ) -> DataFrame:
     """Read every ZIP archive in a folder, taking each archive's first CSV member.
 
-    Archives are spread over tasks and read in parallel, each task holding
-    one archive at a time and streaming its CSV in batches of batch_rows. The
+    Archives are spread over tasks and read in parallel. A task holds archives
+    of at most spark.sql.files.maxPartitionBytes together, or one larger one,
+    and streams their CSV in batches of batch_rows. Headings are brought to
+    standard names first ('Creation Date' is creation_date). The
     member chosen is the first, in archive order, whose name ends in '.csv'
     in any case; an archive without one fails the job. All columns are text
     and empty fields are null. One archive is one binary value, so a single
@@ -147,17 +187,11 @@ def read_zip_csv(
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 name = str(path).rsplit("/", 1)[-1]
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    member = next((i for i in zf.infolist() if i.filename.lower().endswith(".csv")), None)
-                    if member is None:
-                        raise ValueError(f"archive {name} has no CSV member")
-                    with zf.open(member) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-                        for chunk in pd.read_csv(text, dtype=str, keep_default_na=False, na_values=[""], chunksize=batch_rows):
-                            frame = pd.DataFrame({"archive": name}, index=chunk.index)
-                            for c in out_cols:
-                                frame[c] = chunk[c] if c in chunk.columns else None
-                            yield frame.astype(object).where(frame.notna(), None)
+                for chunk in _csv_chunks(name, content, batch_rows):
+                    frame = pd.DataFrame({"archive": name}, index=chunk.index)
+                    for c in out_cols:
+                        frame[c] = chunk[c] if c in chunk.columns else None
+                    yield frame.astype(object).where(frame.notna(), None)
 
     return files.mapInPandas(extract, schema)
 

@@ -50,6 +50,16 @@ def test_zip_takes_first_csv_member(spark):
     assert rows == [("a.zip", "1", "Closed"), ("a.zip", "2", None), ("b.zip", "3", "Open")]
 
 
+def test_publisher_headings_become_standard_names(spark):
+    folder = scratch()
+    _zip(os.path.join(folder, "a.zip"), [("a.csv", "Creation Date,Service Request Type\n2025-01-02,Pothole\n")])
+    _zip(os.path.join(folder, "b.zip"), [("b.csv", "Ward,Creation Date\n,2025-01-03\n")])
+    present = files.zip_csv_columns(spark, folder)
+    assert present == ["creation_date", "ward", "service_request_type"]
+    rows = sorted(tuple(r) for r in files.read_zip_csv(spark, folder, present).collect())
+    assert rows == [("a.zip", "2025-01-02", None, "Pothole"), ("b.zip", "2025-01-03", None, None)]
+
+
 def test_zip_without_csv_fails(spark):
     folder = scratch()
     _zip(os.path.join(folder, "c.zip"), [("notes.txt", "nothing here")])
