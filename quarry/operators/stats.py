@@ -2,75 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Values a median search may bring to the driver once it has narrowed the range.
-MEDIAN_COLLECT_ROWS = 100_000
+from quarry.operators.ordering import running_sums_desc
+from quarry.session import materialize
 
 
-def exact_median(df: DataFrame, column: str) -> float | None:
-    """Exact median (mean of the middle pair for an even count) over non-null values.
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles per column, between two values by linear interpolation.
 
-    Rather than buffering every distinct value in one task, the search
-    narrows: approximate quantiles bracket the middle ranks, one pass counts
-    how many values fall below and inside the bracket, and only when the
-    bracket holds at most MEDIAN_COLLECT_ROWS values are they brought back
-    and sorted.
+    Nulls and NaN are left out; a column without values has no row. Equal
+    values are counted first; running counts over ranges of values then give
+    each value its ranks, so no task holds a whole column.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = values.count()
-    if n == 0:
-        return None
-    ranks = ((n - 1) // 2, n // 2)
-    below, inside, sub = 0, n, values
-    for _ in range(8):
-        if inside <= MEDIAN_COLLECT_ROWS:
-            picked = sorted(r[0] for r in sub.collect())
-            return (picked[ranks[0] - below] + picked[ranks[1] - below]) / 2.0
-        q_lo = max(0.0, (ranks[0] - below) / inside - 0.002)
-        q_hi = min(1.0, (ranks[1] - below) / inside + 0.002)
-        lo, hi = sub.approxQuantile("v", [q_lo, q_hi], 0.0005)
-        counts = sub.agg(
-            F.count_if(F.col("v") < lo).alias("lt"), F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("mid")
-        ).first()
-        if below + counts["lt"] > ranks[0] or below + counts["lt"] + counts["mid"] <= ranks[1]:
-            break
-        below += counts["lt"]
-        inside = counts["mid"]
-        sub = sub.filter((F.col("v") >= lo) & (F.col("v") <= hi))
-    return float(values.agg(F.median("v")).first()[0])
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+    values = df.select(F.explode(cells).alias("c")).select("c.*").filter("value is not null and not isnan(value)")
+    counts = materialize(values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    # One row per column.
+    totals = F.broadcast(counts.groupBy("column").agg(F.sum("n").alias("total")))
+    placed = running_sums_desc(counts, "value", {"at_least": F.col("n")}, ["column"]).join(totals, "column")
+    first = F.col("total") - F.col("at_least")
+    picks = []
+    for name, p in probs.items():
+        place = F.lit(p) * (F.col("total") - 1)
+        for end, rank in (("low", F.floor(place)), ("high", F.ceil(place))):
+            picks.append(F.max(F.when((first <= rank) & (rank < first + F.col("n")), F.col("value"))).alias(f"{name}_{end}"))
+        picks.append(F.max(place - F.floor(place)).alias(f"{name}_part"))
+    ends = placed.groupBy("column").agg(*picks)
+
+    def between(name: str):
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        return F.when(low == high, low).otherwise(low + (high - low) * F.col(f"{name}_part")).alias(name)
+
+    return ends.select("column", *[between(name) for name in probs])
+
+
+def exact_median(df: DataFrame, column: str) -> float | None:
+    """Exact median (mean of the middle pair for an even count) over non-null values."""
+    row = exact_quantiles(df, [column], {"median": 0.5}).first()
+    return row["median"] if row else None
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r of every ordered pair (a, b), diagonal included, over pairwise-complete rows.
+    """Pearson r of every ordered pair (a, b), diagonal included, over rows that have both values.
 
-    Each row is unpivoted into one (a, b, x, y) entry per unordered pair and
-    grouped by pair; the co-moment aggregates are numerically stable and
-    combine partially in every task, so only one small row per pair and task
-    is shuffled. r is null when either column is constant over the pair's rows.
+    Values are centred on their column's mean. Each task adds up one matrix
+    of products over its Arrow batches and passes on one row per pair. r is null
+    when either column is constant over the pair's rows; NaN counts as missing.
     """
     cols = list(columns)
-    pairs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for i, a in enumerate(cols)
-        for b in cols[i:]
-    ]
-    entries = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    moments = entries.groupBy("a", "b").agg(
-        F.regr_sxy(F.col("y"), F.col("x")).alias("sxy"),
-        F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"),
-        F.regr_syy(F.col("y"), F.col("x")).alias("syy"),
+    numbers = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    means = numbers.agg(*[F.avg(F.nanvl(c, F.lit(None).cast("double"))).alias(c) for c in cols]).first()
+    centre = np.array([m if m is not None else 0.0 for m in means])
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, low, high = None, np.inf, -np.inf
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
+            if not len(x):
+                continue
+            seen = ~np.isnan(x)
+            both = seen.astype(np.float64)
+            z = np.where(seen, x - centre, 0.0)
+            part = np.stack([both.T @ both, z.T @ both, (z * z).T @ both, z.T @ z])
+            sums = part if sums is None else sums + part
+            # Extremes of column a over the rows that also have column b.
+            pairs = [seen & seen[:, [b]] for b in range(len(cols))]
+            low = np.minimum(low, np.stack([np.where(p, x, np.inf).min(axis=0) for p in pairs], axis=1))
+            high = np.maximum(high, np.stack([np.where(p, x, -np.inf).max(axis=0) for p in pairs], axis=1))
+        if sums is not None:
+            n, total, square, product = sums
+            yield pd.DataFrame(
+                {
+                    "a": np.repeat(cols, len(cols)), "b": np.tile(cols, len(cols)), "n": n.ravel(),
+                    "x": total.ravel(), "y": total.T.ravel(), "xx": square.ravel(), "yy": square.T.ravel(), "xy": product.ravel(),
+                    "x_low": low.ravel(), "x_high": high.ravel(), "y_low": low.T.ravel(), "y_high": high.T.ravel(),
+                }
+            )
+
+    added = ["n", "x", "y", "xx", "yy", "xy"]
+    schema = "a string, b string, " + ", ".join(f"{c} double" for c in [*added, "x_low", "x_high", "y_low", "y_high"])
+    sums = (
+        numbers.mapInPandas(products, schema)
+        .groupBy("a", "b")
+        .agg(*[F.sum(c).alias(c) for c in added], *[F.min(c).alias(c) for c in ("x_low", "y_low")], *[F.max(c).alias(c) for c in ("x_high", "y_high")])
     )
-    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.when(F.col("a") == F.col("b"), F.when(F.col("sxx") > 0, F.lit(1.0))).otherwise(
-        F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    )
-    upper = moments.select("a", "b", r.alias("r"))
-    lower = upper.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    return upper.unionByName(lower)
+    spread = F.expr("sqrt(xx - x * x / nullif(n, 0)) * sqrt(yy - y * y / nullif(n, 0))")
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.expr("xy - x * y / nullif(n, 0)") / spread)))
+    return sums.select("a", "b", F.when(F.expr("n > 0 and x_low < x_high and y_low < y_high"), r).alias("r"))
 
 
 def summary_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,30 +103,15 @@ def summary_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"),
-            F.percentile(x, F.lit(0.25)).alias(f"{c}__p25"),
-            F.percentile(x, F.lit(0.5)).alias(f"{c}__median"),
-            F.percentile(x, F.lit(0.75)).alias(f"{c}__p75"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    row = df.agg(*aggs)
-    stats = ["mean", "std", "min", "p25", "median", "p75", "max"]
-    entries = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"{c}__count").cast("bigint").alias("count"),
-            *[
-                (F.when(F.col(f"{c}__count") >= 2, F.col(f"{c}__std")) if s == "std" else F.col(f"{c}__{s}")).cast("double").alias(s)
-                for s in stats
-            ],
+        aggs.append(
+            F.struct(
+                F.lit(c).alias("column"), F.count(x).alias("count"), F.avg(x).alias("mean"),
+                F.when(F.count(x) >= 2, F.stddev_samp(x)).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"),
+            ).alias(c)
         )
-        for c in cols
-    ]
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    whole = df.agg(*aggs).select(F.explode(F.array(*[F.col(c) for c in cols])).alias("e")).select("e.*")
+    quartiles = exact_quantiles(df, cols, {"p25": 0.25, "median": 0.5, "p75": 0.75})
+    return whole.join(quartiles, "column", "left").select("column", "count", "mean", "std", "min", "p25", "median", "p75", "max")
 
 
 def approx_summary_quantiles(

@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.features import OneHot, Scaler, assemble
+from quarry.operators import models, sampling
+from quarry.operators.features import OneHot, Scaler, assemble, smote
+from quarry.plans import fraud
+from quarry.sources.tables import distinct_by
 
 # Declared layout of a landed transaction row.
 TRANSACTION_SCHEMA = T.StructType(
@@ -97,3 +100,16 @@ def run_scoring(spark: SparkSession, source: str, scorer: FraudScorer, alerts: s
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """The committed alert rows (the sink's log hides files of unfinished batches)."""
     return spark.read.parquet(alerts).select("txn_id", "event_time", "score", "alert")
+
+
+def train_scorer(rows: DataFrame) -> FraudScorer:
+    """The fraud report's forest, ready for the stream: sampled, split, fitted and rebalanced on training rows."""
+    sample = sampling.sample_exact(distinct_by(rows, fraud.KEY), fraud.KEY, fraud.SAMPLE_ROWS, fraud.SEED)
+    split = sampling.stratified_split(sample, fraud.KEY, fraud.LABEL, fraud.TEST_SHARE, fraud.SEED)
+    train = split.filter(F.col("part") == "train").persist()
+    feats, _, scaler, encoder = fraud.build_features(train, train)
+    feats = feats.persist()
+    model = models.random_forest(smote(feats, fraud.KEY, "label", "features", 5, fraud.SEED), "features", "label", seed=fraud.SEED, **fraud.FOREST)
+    feats.unpersist()
+    train.unpersist()
+    return FraudScorer(model, encoder, scaler)
