@@ -59,23 +59,38 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _next_to_equal(values: Column, part: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array whose part equals that of a neighbour."""
+    return _let(
+        values,
+        lambda s: F.filter(s, lambda x, k: (part(x) == part(F.get(s, k - 1))) | (part(x) == part(F.get(s, k + 1)))),
+    )
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words stand in a three-word run that the text has twice or more.
 
     Runs are hashed and sorted with their positions, so equal ones are
-    neighbours; the positions found are then sorted and each adds the words
-    that the next one doesn't cover.
+    neighbours. A first sort uses plain numbers, 33 bits of the hash above the
+    position, which is quick and leaves few runs to compare by the whole hash.
+    The positions found are then sorted and each adds the words that the next
+    one doesn't cover.
     """
-    runs = F.transform(
+    hashes = F.transform(
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")),
-    )
-    repeated = _let(
-        F.sort_array(runs),
-        lambda s: F.filter(s, lambda x, k: (x["h"] == F.get(s, k - 1)["h"]) | (x["h"] == F.get(s, k + 1)["h"])),
+        lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)),
     )
+
+    def repeated(h: Column) -> Column:
+        tagged = F.sort_array(F.transform(h, lambda x, i: F.shiftleft(x, 31).bitwiseOR(i.cast("bigint"))))
+        alike = F.transform(
+            _next_to_equal(tagged, lambda x: F.shiftright(x, 31)),
+            lambda x: _let(x.bitwiseAND(F.lit(2**31 - 1)).cast("int"), lambda i: F.struct(F.get(h, i).alias("h"), i.alias("i"))),
+        )
+        return _next_to_equal(F.sort_array(alike), lambda x: x["h"])
+
     return _let(
-        F.sort_array(F.transform(repeated, lambda x: x["i"])),
+        F.sort_array(F.transform(_let(hashes, repeated), lambda x: x["i"])),
         lambda at: F.aggregate(
             F.transform(at, lambda v, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - v, F.lit(3)))),
             F.lit(0).cast("bigint"),
@@ -94,7 +109,7 @@ def quality_measures(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Co
         return F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
-            (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("bigint").alias("n_symbols"),
+            F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
             _repeat_words(words).alias("n_repeat_words"),
             F.size(F.filter(words, lambda w: F.lower(w).isin(list(stop_words)))).cast("bigint").alias("n_stop_words"),
