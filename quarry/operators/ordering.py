@@ -17,17 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import HASH_BITS
-from quarry.operators.common import BROADCAST_MAX_ROWS
 
 # Rows per bucket to aim for; a bucket is what one window task holds.
 BUCKET_ROWS = 500_000
 
 
-def _join_offsets(df: DataFrame, totals: DataFrame, keys: list[str], n_groups_buckets: int) -> DataFrame:
-    side = F.broadcast(totals) if n_groups_buckets <= BROADCAST_MAX_ROWS else totals
-    return df.join(side, keys, "left")
-
-
 def _running(
     df: DataFrame,
     by: list[str],
@@ -35,7 +29,6 @@ def _running(
     order: list[Column],
     sums: dict[str, Column],
     bucket_desc: bool,
-    n_buckets: int,
 ) -> DataFrame:
     tmp = {name: f"__v_{name}" for name in sums}
     valued = df.select("*", *[expr.alias(tmp[name]) for name, expr in sums.items()])
@@ -45,7 +38,8 @@ def _running(
     offsets = totals.select(
         *by, bucket, *[F.coalesce(F.sum(f"__t_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in sums]
     )
-    joined = _join_offsets(valued, offsets, by + [bucket], n_buckets * 16)
+    # The window below needs the same partitioning, so this join adds no shuffle of the rows; small offsets are broadcast at run time.
+    joined = valued.join(offsets, [*by, bucket], "left")
     inside = Window.partitionBy(*by, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.select(
         *df.columns,
@@ -72,7 +66,7 @@ def hash_positions(
     bits = min(bits, 24)
     bucketed = df.withColumn("__bucket", F.shiftright(F.col(hash_col), HASH_BITS - bits) if bits else F.lit(0))
     order = [F.asc(hash_col)] + [F.asc(t) for t in tiebreak]
-    out = _running(bucketed, by, "__bucket", order, {name: F.lit(1)}, False, 2**bits)
+    out = _running(bucketed, by, "__bucket", order, {name: F.lit(1)}, False)
     return out.withColumn(name, (F.col(name) - 1).cast("bigint")).drop("__bucket")
 
 
@@ -100,5 +94,5 @@ def running_sums_desc(
         splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
         bucketizer = Bucketizer(splits=splits, inputCol=order_col, outputCol="__bucket", handleInvalid="keep")
         bucketed = bucketizer.transform(df.withColumn(order_col, F.col(order_col).cast("double")))
-    out = _running(bucketed, by, "__bucket", [F.desc(order_col)], sums, True, n_buckets)
+    out = _running(bucketed, by, "__bucket", [F.desc(order_col)], sums, True)
     return out.drop("__bucket")

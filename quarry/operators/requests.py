@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -196,18 +197,21 @@ def smooth_density(cells: DataFrame, radius: int = 1, sigma: float = 1.0) -> Dat
     ).agg(F.sum(F.col("count") * F.col("k.w")).alias("density"))
 
 
-def standardize_categories(raw: DataFrame, categories: DataFrame, key: str = "request_id", column: str = "service_request_type") -> DataFrame:
-    """Normalised type key and standard category per request.
+def standardize_categories(
+    raw: DataFrame, categories: DataFrame, key: str = "request_id", column: str = "service_request_type", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Normalised type key and standard category per request, with the columns named in keep.
 
     The key is lower case with single spaces. Unknown keys fall in 'Other';
     a null type stays null. The category table is small and fixed, so it is
     broadcast after a size check.
     """
     lookup = broadcast_if_small(categories.select(F.col("raw_type").alias("__key"), F.col("category").alias("__category")))
-    keyed = raw.select(F.col(key), type_key(F.col(column)).alias("type_key"))
+    keyed = raw.select(key, *keep, type_key(F.col(column)).alias("type_key"))
     joined = keyed.join(lookup, keyed["type_key"] == lookup["__key"], "left")
     return joined.select(
         key,
+        *keep,
         "type_key",
         F.when(F.col("type_key").isNull(), F.lit(None).cast("string"))
         .otherwise(F.coalesce(F.col("__category"), F.lit("Other")))
@@ -229,8 +233,7 @@ def seasonal_volume(raw: DataFrame, categories: DataFrame, key: str = "request_i
     """Request counts per (season, category) over requests with a parseable date."""
     created = raw.select(F.col(key), parse_wall_clock(F.col("creation_date")).alias("created_date"), F.col("service_request_type"))
     created = created.filter(F.col("created_date").isNotNull())
-    cats = standardize_categories(created, categories, key)
-    with_cat = created.select(key, "created_date").join(cats, key)
+    with_cat = standardize_categories(created, categories, key, keep=["created_date"])
     return (
         with_cat.groupBy(season_of(F.month("created_date")).alias("season"), F.col("category"))
         .agg(F.count(F.lit(1)).alias("count"))
@@ -284,17 +287,22 @@ def area_hotspots(raw: DataFrame, n: int = 10, column: str = "ward") -> DataFram
 def type_monthly_trend(raw: DataFrame, n: int = 10) -> DataFrame:
     """Monthly counts of the n most frequent normalised types, with their share of the month.
 
-    The top-n keys are a bounded n-row table, so joining them back is a
-    broadcast; monthly totals are one row per month.
+    Requests are grouped once by type and month; the totals and the top types
+    come from those few rows.
     """
-    rows = raw.select(
-        type_key(F.col("service_request_type")).alias("type_key"),
-        month_period(parse_wall_clock(F.col("creation_date"))).alias("month"),
-    ).filter(F.col("month").isNotNull())
-    totals = rows.groupBy("month").agg(F.count(F.lit(1)).alias("__month_total"))
-    key_counts = value_counts(rows, "type_key")
-    top = key_counts.orderBy(F.desc("count"), F.asc("type_key")).limit(n).select("type_key")
-    counts = rows.join(F.broadcast(top), "type_key").groupBy("type_key", "month").agg(F.count(F.lit(1)).alias("count"))
+    counts = (
+        raw.select(
+            type_key(F.col("service_request_type")).alias("type_key"),
+            month_period(parse_wall_clock(F.col("creation_date"))).alias("month"),
+        )
+        .filter(F.col("month").isNotNull())
+        .groupBy("type_key", "month")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    totals = counts.groupBy("month").agg(F.sum("count").alias("__month_total"))
+    by_type = counts.filter(F.col("type_key").isNotNull()).groupBy("type_key").agg(F.sum("count").alias("__total"))
+    top = by_type.orderBy(F.desc("__total"), F.asc("type_key")).limit(n).select("type_key")
+    counts = counts.join(F.broadcast(top), "type_key")
     return counts.join(totals, "month").select(
         "type_key", "month", "count", (F.col("count") / F.col("__month_total")).alias("share")
     )
