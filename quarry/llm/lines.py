@@ -10,6 +10,10 @@ out at each step, which leaves little to sort after the first.
 Sorting stops once runs of `min_lines` lines are told apart: what follows inside
 an interval no longer changes which lines are repeated. Overlapping runs that
 stand earlier add up to the longest repeated ones.
+
+A long passage may fill a single line or two. Runs of fewer than `min_lines`
+lines therefore count too if they hold `min_words` words; they are compared by
+a hash of their lines.
 """
 
 from __future__ import annotations
@@ -18,20 +22,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import KEY, key_columns, written
-from quarry.llm.words import WORD_PATTERN
+from quarry.llm.words import WORD_PATTERN, mix
 from quarry.sources.tables import read_table
 
 
-def _line_pairs(docs: DataFrame, text_col: str) -> DataFrame:
-    """One row per line that holds a word: its number, hash and the next one's hash. Repeated rows count once."""
-    hashes = F.transform(
-        F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(WORD_PATTERN)), lambda line: F.xxhash64(line)
-    )
-    rows = docs.select(*KEY, hashes.alias("h")).dropDuplicates(KEY).select(
+def _hashed_lines(docs: DataFrame, text_col: str) -> DataFrame:
+    """Per document, the hashes and the numbers of words of its lines that hold a word. Repeated rows count once."""
+    full = F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(WORD_PATTERN))
+    lines = F.transform(full, lambda line: F.struct(F.xxhash64(line).alias("h"), F.regexp_count(line, F.lit(WORD_PATTERN)).alias("n")))
+    hashed = docs.select(*KEY, lines.alias("lines")).filter("size(lines) > 0")
+    return written(hashed.select(*KEY, "lines.h", "lines.n").dropDuplicates(KEY), "line-hashes")
+
+
+def _line_pairs(lines: DataFrame) -> DataFrame:
+    """One row per line: its number, hash and the next one's hash."""
+    rows = lines.select(
         *KEY, F.posexplode(F.arrays_zip(F.col("h").alias("a"), F.slice("h", F.lit(2), F.size("h")).alias("b"))).alias("at", "pair")
     )
     return rows.select(*KEY, "at", F.col("pair.a").alias("a"), F.col("pair.b").alias("b"))
@@ -49,11 +59,47 @@ def _ranked(pairs: DataFrame) -> DataFrame:
     return pairs.join(ranks, ["a", "b"]).select(*KEY, "at", "rank")
 
 
-def repeated_runs(docs: DataFrame, text_col: str, min_lines: int) -> DataFrame:
+def _wordy_runs(min_lines: int, min_words: int):
+    """Runs of fewer than min_lines lines that hold min_words words: first line, number of lines and hash.
+
+    A run is left out if it stays long enough without its first line and also
+    without its last: those two shorter runs cover it.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["h"].value_lengths().to_numpy(zero_copy_only=False)
+            doc = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            hashes = batch["h"].flatten().to_numpy().view(np.uint64)
+            words = np.concatenate([[0], np.cumsum(batch["n"].flatten().to_numpy(), dtype=np.int64)])
+            run = hashes
+            for size in range(1, min(min_lines, len(doc) + 1)):
+                if size > 1:
+                    run = mix(run[:-1]) + hashes[size - 1 :]
+                last = len(doc) - size + 1
+                shorter = np.minimum(words[size:] - words[1 : last + 1], words[size - 1 : -1] - words[:last])
+                long_enough = (words[size:] - words[:last] >= min_words) & (shorter < min_words)
+                found = np.flatnonzero(long_enough & (doc[:last] == doc[size - 1 :]))
+                keys = [batch[k].take(pa.array(doc[found])) for k in KEY]
+                columns = [pa.array(at[found], pa.int32()), pa.array(np.full(len(found), size), pa.int32()), pa.array(run[found].view(np.int64))]
+                yield pa.record_batch([*keys, *columns], names=[*KEY, "at", "size", "run"])
+
+    return find
+
+
+def repeated_wordy_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Runs (key, at, size) of fewer than min_lines lines with min_words words or more that also stand earlier."""
+    runs = lines.mapInArrow(_wordy_runs(min_lines, min_words), "key_id long, key_text int, at int, size int, run long")
+    runs = runs.withColumn("place", F.struct(*KEY, "at"))
+    repeated = runs.groupBy("size", "run").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first = written(repeated.select("size", "run", "first"), "wordy-runs")
+    return runs.join(first, ["size", "run"]).filter("place > first").select(*KEY, "at", "size")
+
+
+def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
     """Places (key, at) from which min_lines lines also stand earlier."""
-    if min_lines < 2:
-        raise ValueError("min_lines must be 2 or more")
-    places = _ranked(_line_pairs(docs, text_col))
+    places = _ranked(_line_pairs(lines))
     length = 2
     while length < min_lines:
         step = min(length, min_lines - length)
@@ -66,40 +112,44 @@ def repeated_runs(docs: DataFrame, text_col: str, min_lines: int) -> DataFrame:
     return places.join(first, "rank").filter("place > first").select(*KEY, "at")
 
 
-def _without_runs(min_lines: int):
-    @F.pandas_udf("kept string, n_removed long")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, runs in batches:
-            kept, removed = [], []
-            for text, starts in zip(texts, runs):
-                gone: set[int] = set()
-                if starts is not None and len(starts):
-                    lines = text.split("\n")
-                    full = np.flatnonzero([bool(line.encode().split()) for line in lines])
-                    gone = {int(full[s + i]) for s in starts for i in range(min_lines)}
-                    text = "\n".join(line for i, line in enumerate(lines) if i not in gone)
-                kept.append(text)
-                removed.append(len(gone))
-            yield pd.DataFrame({"kept": kept, "n_removed": removed})
-
-    return cut
-
-
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3) -> DataFrame:
+def _without_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    """Texts without the given lines, which are counted among those that hold a word."""
+    for texts, repeated in batches:
+        kept, removed = [], []
+        for text, numbers in zip(texts, repeated):
+            gone: set[int] = set()
+            if numbers is not None and len(numbers):
+                lines = text.split("\n")
+                full = np.flatnonzero([bool(line.encode().split()) for line in lines])
+                gone = set(full[numbers].tolist())
+                text = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+            kept.append(text)
+            removed.append(len(gone))
+        yield pd.DataFrame({"kept": kept, "n_removed": removed})
+
+
+def remove_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3, min_words: int = 50
+) -> DataFrame:
     """docs with two more columns: kept (the text without repeated runs of lines) and n_removed.
 
-    A line goes if it belongs to min_lines consecutive lines that also stand
-    earlier, in a document with a smaller number or higher up in the same one;
-    lines without words are looked through and stay. Null texts stay null, a
+    A line goes if it belongs to consecutive lines that also stand earlier, in a
+    document with a smaller number or higher up in the same one, and that are
+    min_lines lines or hold min_words words or more; lines without words are looked through and stay. Null texts stay null, a
     null number sorts first, and rows repeated exactly count as one document
     and leave each other alone. Existing columns called kept or n_removed are
     replaced.
     """
+    if min_lines < 2:
+        raise ValueError("min_lines must be 2 or more")
     others = [c for c in docs.columns if c not in ("kept", "n_removed", *KEY)]
     keyed = docs.select(*others, *key_columns(id_col, text_col))
-    runs = repeated_runs(keyed.select(*KEY, text_col), text_col, min_lines)
-    starts = runs.groupBy(*KEY).agg(F.collect_set("at").alias("starts"))
-    cut = keyed.join(starts, KEY, "left").withColumn("cut", _without_runs(min_lines)(F.col(text_col), F.col("starts")))
+    lines = _hashed_lines(keyed, text_col)
+    runs = repeated_runs(lines, min_lines).withColumn("size", F.lit(min_lines)).unionByName(repeated_wordy_runs(lines, min_lines, min_words))
+    numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("size") - 1))))
+    repeated = runs.groupBy(*KEY).agg(numbers.alias("repeated"))
+    without_lines = F.pandas_udf(_without_lines, "kept string, n_removed long")
+    cut = keyed.join(repeated, KEY, "left").withColumn("cut", without_lines(F.col(text_col), F.col("repeated")))
     return cut.select(*others, "cut.kept", "cut.n_removed")
 
 

@@ -45,3 +45,37 @@ def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\nd")], "doc_id long, text string")
     assert sorted((r["doc_id"], r["kept"]) for r in remove_repeated_lines(df).collect()) == [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "d")]
     assert remove_repeated_lines(df.limit(0)).count() == 0
+
+
+def plain_with_words(rows, min_lines, min_words):
+    """Lines gone by document, if runs of every length are compared."""
+    full = {i: [(k, line) for k, line in enumerate(text.split("\n")) if line.split()] for i, text in rows}
+    seen, gone = set(), {i: set() for i, _ in rows}
+    for i in sorted(full):
+        for s in range(len(full[i])):
+            for n in range(1, min(min_lines, len(full[i]) - s) + 1):
+                run = full[i][s : s + n]
+                lines = tuple(line for _, line in run)
+                if n == min_lines or sum(len(line.split()) for line in lines) >= min_words:
+                    if lines in seen:
+                        gone[i].update(k for k, _ in run)
+                    seen.add(lines)
+    return {i: len(lines) for i, lines in gone.items()}
+
+
+@pytest.mark.parametrize("min_lines", [2, 3, 5])
+def test_short_runs_of_many_words(spark, min_lines):
+    rng = random.Random(min_lines)
+    lines = ["", *(" ".join(f"w{i}" for _ in range(i % 9 + 1)) for i in range(25))]
+    rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(1, 8)))) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = remove_repeated_lines(df, min_lines=min_lines, min_words=10).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == plain_with_words(rows, min_lines, 10)
+
+
+def test_long_line_goes_by_default(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    half = [" ".join(f"{side}{i}" for i in range(30)) for side in "ab"]
+    rows = [(1, passage), (2, f"own\n{passage}\nend"), (3, "\n".join(half)), (4, "\n".join(["own", *half])), (5, half[0])]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["kept"] for r in got} == {1: passage, 2: "own\nend", 3: rows[2][1], 4: "own", 5: half[0]}
