@@ -37,9 +37,8 @@ TEMPLATES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0", ["cc by sa 4 0"]),
 ]
 
-# A file is looked up by this many of its rarest license words, none of them in more than this share of files.
+# A file is looked up by this many of its rarest license words, however common they are.
 RARE_WORDS = 8
-RARE_SHARE = 0.2
 # A notice may lose or gain this many words before a phrase.
 SLACK = 2
 
@@ -68,7 +67,7 @@ def phrase_places(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 @dataclass(frozen=True)
 class LicenseIndex:
-    """Templates with the rarity of their words; postings say where in which template a rare word stands."""
+    """Templates with the rarity of their words; postings say where in which template a word stands."""
 
     labels: list[str]
     texts: list[list[bytes]]
@@ -77,14 +76,13 @@ class LicenseIndex:
     postings: dict[bytes, list[tuple[int, int]]]
 
     @classmethod
-    def build(cls, templates: Sequence[tuple[str, str, list[str]]], files: int, files_with: dict[bytes, int], rare_share: float) -> LicenseIndex:
+    def build(cls, templates: Sequence[tuple[str, str, list[str]]], files: int, files_with: dict[bytes, int]) -> LicenseIndex:
         texts = [license_words(text) for _, text, _ in templates]
         rarity = {w: math.log((files + 1) / (files_with.get(w, 0) + 1)) for words in texts for w in words}
         postings = defaultdict(list)
         for t, words in enumerate(texts):
             for at, w in enumerate(words):
-                if files_with.get(w, 0) <= max(1, rare_share * files):
-                    postings[w].append((t, at))
+                postings[w].append((t, at))
         phrases = []
         for (_, _, needed), words in zip(templates, texts):
             split = [license_words(p) for p in needed]
@@ -141,7 +139,6 @@ def scan_licenses(
     text_col: str = "text",
     phrases: dict[str, str] = PHRASES,
     templates: Sequence[tuple[str, str, list[str]]] = TEMPLATES,
-    rare_share: float = RARE_SHARE,
 ) -> DataFrame:
     """License phrases and notices of every row.
 
@@ -154,7 +151,7 @@ def scan_licenses(
     base = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     vocabulary = frozenset(w for _, text, _ in templates for w in license_words(text))
     counts = base.select("text").mapInArrow(_count_words(vocabulary), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    index = LicenseIndex.build(templates, docs.count(), {bytes(r["word"]): r["n"] for r in counts.collect()}, rare_share)
+    index = LicenseIndex.build(templates, docs.count(), {bytes(r["word"]): r["n"] for r in counts.collect()})
     wanted = [(license_words(p), label) for p, label in phrases.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

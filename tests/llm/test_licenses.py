@@ -34,3 +34,9 @@ def test_phrases_and_notices(spark):
     assert got[8]["labels"] == "cc-by-nc" and got[8]["score"] == 1
     assert got[9]["labels"] == "" and all(got[i]["labels"] == "" for i in range(10, 70))
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+def test_notice_in_many_files(spark):
+    notice = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    df = spark.createDataFrame([(i, notice if i % 3 == 0 else f"plain words {i}") for i in range(60)], "doc_id long, text string")
+    assert all(r["labels"] == ("bsd" if r["doc_id"] % 3 == 0 else "") for r in scan_licenses(df).collect())
