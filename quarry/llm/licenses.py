@@ -1,9 +1,9 @@
-"""License scan with a positional index of rare license words.
+"""License scan with an index of rare license words.
 
-Common words appear in every file, so a file is looked up only by the license
-words that are rarest over the whole corpus. Each occurrence votes, through the
-templates' word positions, for a place where the template would start; places
-with the most votes are verified by the template's mandatory phrases.
+A notice must hold its template's mandatory phrases. Each template is therefore
+indexed by the word of these phrases that is rarest over the whole corpus: files
+without that word can't hold the notice, and all others are searched for the
+phrases. The words around them give the score.
 """
 
 from __future__ import annotations
@@ -37,8 +37,6 @@ TEMPLATES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0", ["cc by sa 4 0"]),
 ]
 
-# A file is looked up by this many of its rarest license words, however common they are.
-RARE_WORDS = 8
 # A notice may lose or gain this many words before a phrase.
 SLACK = 2
 
@@ -67,49 +65,40 @@ def phrase_places(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 @dataclass(frozen=True)
 class LicenseIndex:
-    """Templates with the rarity of their words; postings say where in which template a word stands."""
+    """Templates with the rarity of their words; postings say which templates a word leads to."""
 
     labels: list[str]
     texts: list[list[bytes]]
     phrases: list[list[tuple[int, list[bytes]]]]
     rarity: dict[bytes, float]
-    postings: dict[bytes, list[tuple[int, int]]]
+    postings: dict[bytes, list[int]]
 
     @classmethod
     def build(cls, templates: Sequence[tuple[str, str, list[str]]], files: int, files_with: dict[bytes, int]) -> LicenseIndex:
         texts = [license_words(text) for _, text, _ in templates]
         rarity = {w: math.log((files + 1) / (files_with.get(w, 0) + 1)) for words in texts for w in words}
-        postings = defaultdict(list)
-        for t, words in enumerate(texts):
-            for at, w in enumerate(words):
-                postings[w].append((t, at))
         phrases = []
         for (_, _, needed), words in zip(templates, texts):
             split = [license_words(p) for p in needed]
             phrases.append([(phrase_places(words, p)[0], p) for p in split])
+        postings = defaultdict(list)
+        for t, needed in enumerate(phrases):
+            postings[max((w for _, p in needed for w in p), key=rarity.__getitem__)].append(t)
         return cls([label for label, _, _ in templates], texts, phrases, rarity, dict(postings))
 
-    def find(self, words: list[bytes], rare_words: int = RARE_WORDS) -> dict[str, float]:
+    def find(self, words: list[bytes]) -> dict[str, float]:
         """Labels of the verified notices in a file, each with its best match from 0 to 1."""
-        present = self.postings.keys() & set(words)
-        if not present:
-            return {}
-        chosen = set(sorted(present, key=lambda w: (-self.rarity[w], w))[:rare_words])
-        votes: Counter = Counter()
-        for at, w in enumerate(words):
-            if w in chosen:
-                for template, place in self.postings[w]:
-                    votes[template, at - place] += 1
         found: dict[str, float] = {}
-        for template, start in votes:
-            if all(self._near(words, start + at, phrase) for at, phrase in self.phrases[template]):
-                text = self.texts[template]
-                window = words[max(0, start) : max(0, start + len(text))]
-                shared = Counter(window) & Counter(text)
-                total = sum(self.rarity[w] for w in text)
-                score = sum(self.rarity[w] * n for w, n in shared.items()) / total if total else 1.0
-                label = self.labels[template]
-                found[label] = max(found.get(label, 0.0), min(1.0, score))
+        for template in (t for w in self.postings.keys() & set(words) for t in self.postings[w]):
+            text, (first, *others), label = self.texts[template], self.phrases[template], self.labels[template]
+            total = sum(self.rarity[w] for w in text)
+            starts = {at - first[0] + gap for at in phrase_places(words, first[1]) for gap in range(-SLACK, SLACK + 1)}
+            for start in starts:
+                if all(self._near(words, start + at, phrase) for at, phrase in others):
+                    window = words[max(0, start) : max(0, start + len(text))]
+                    shared = Counter(window) & Counter(text)
+                    score = sum(self.rarity[w] * n for w, n in shared.items()) / total if total else 1.0
+                    found[label] = max(found.get(label, 0.0), min(1.0, score))
         return found
 
     @staticmethod

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from quarry.llm.licenses import PHRASES, scan_licenses
+from quarry.llm.licenses import PHRASES, TEMPLATES, scan_licenses
 
 NOTICE = "Redistribution and use in source and binary forms, with or without small modification, are permitted"
 
@@ -40,3 +40,11 @@ def test_notice_in_many_files(spark):
     notice = "Redistribution and use in source and binary forms, with or without modification, are permitted"
     df = spark.createDataFrame([(i, notice if i % 3 == 0 else f"plain words {i}") for i in range(60)], "doc_id long, text string")
     assert all(r["labels"] == ("bsd" if r["doc_id"] % 3 == 0 else "") for r in scan_licenses(df).collect())
+
+
+def test_every_notice_of_a_file(spark):
+    notices = [text for _, text, _ in TEMPLATES]
+    texts = ["\n".join(notices), f"{notices[5]}. Licensed under CC BY-NC 4.0"] + ["cc by nc licensed under 4 0"] * 20
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in scan_licenses(df).collect()}
+    assert got == {0: ",".join(sorted({label for label, _, _ in TEMPLATES})), 1: "bsd,cc-by-nc"} | {i: "" for i in range(2, 22)}
