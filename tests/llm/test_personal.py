@@ -43,3 +43,12 @@ def test_rows(spark):
     got = {r["doc_id"]: [(s["kind"], s["start"], s["stop"]) for s in r["spans"]] for r in find_personal_data(df).collect()}
     assert got == {0: [], 1: [], 2: [("email", 2, 16)], 3: [("iban", 6, 33)], 4: [("card", 5, 24)], 5: [], 6: []}
     assert find_personal_data(df.limit(0)).count() == 0
+
+
+def test_account_numbers_before_other_capitals():
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "DE89370400440532013000", "NO93 8601 1117 947"]
+    for number in numbers:
+        for after in ("", " BIC CAIXESBB", " SWIFT", " 2024 EUR", "."):
+            assert list(propose(f"REF AB12 CODE {number}{after}"))[-1] == ("iban", 14, 14 + len(number))
+    text = " ".join(numbers)
+    assert [text[a:b] for kind, a, b in propose(text) if kind == "iban"] == numbers
