@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
-# Order of the kinds in results. The first four are always reported; the rest need LEAST_SCORE.
+# Order of the kinds in results. The first four are counted and hashed per document.
 KINDS = ("email", "ip", "card", "phone", "iban")
-ALWAYS = KINDS[:4]
-LEAST_SCORE = 0.5
+COUNTED = KINDS[:4]
 
 # Words within CONTEXT characters that make a kind more likely, and those that speak for another kind of number.
 CONTEXT = 40
@@ -26,7 +25,8 @@ SUPPORT = {
     "phone": re.compile(r"phone|\btel\b|call|mobile|fax", re.I),
     "iban": re.compile(r"iban|account|bank|transfer", re.I),
 }
-AGAINST = re.compile(r"\b(version|release|order|part|serial|article) (no|number|id)?\b", re.I)
+# '#' also stands for the span itself, as in 'version 1.2.3.4'.
+AGAINST = re.compile(r"\b(version|release|order|part|serial|article) (#|(no|number|id)\b)", re.I)
 # Score of a span without context: what its pattern and checksum prove by themselves.
 CERTAINTY = {"email": 0.8, "ip": 0.5, "card": 0.7, "phone": 0.5, "iban": 0.7}
 WITH_SUPPORT, WITH_DOUBT = 0.2, -0.3
@@ -125,7 +125,7 @@ def propose(text: str) -> Iterator[tuple[str, int, int]]:
 
 def score(text: str, kind: str, start: int, end: int) -> float:
     """How likely a confirmed span is personal data, from 0 to 1, given the words around it."""
-    around = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
+    around = text[max(0, start - CONTEXT) : start] + "#" + text[end : end + CONTEXT]
     value = CERTAINTY[kind] + WITH_SUPPORT * bool(SUPPORT[kind].search(around)) + WITH_DOUBT * bool(AGAINST.search(around))
     return round(min(1.0, max(0.0, value)), 2)
 
@@ -136,8 +136,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for text in batch["text"]:
             text = text.as_py() or ""
-            found = [{"kind": k, "start": a, "stop": b, "score": score(text, k, a, b)} for k, a, b in propose(text)]
-            rows.append([s for s in found if s["kind"] in ALWAYS or s["score"] >= LEAST_SCORE])
+            rows.append([{"kind": k, "start": a, "stop": b, "score": score(text, k, a, b)} for k, a, b in propose(text)])
         yield pa.record_batch([batch["id"], pa.array(rows, pa.list_(span))], names=["id", "spans"])
 
 
@@ -153,10 +152,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts per kind, all spans, and a hash of those always reported, for every document."""
+    """Counts per kind, all spans, and a hash of those of the counted kinds, for every document."""
     found = find_personal_data(read_table(spark, folder, "documents"))
-    always = F.filter("spans", lambda s: s["kind"].isin(*ALWAYS))
+    counted = F.filter("spans", lambda s: s["kind"].isin(*COUNTED))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
     of_kind = F.transform("spans", lambda s: s["kind"])
-    counts = [(F.size("spans") - F.size(F.array_remove(of_kind, kind))).cast("bigint").alias(f"n_{kind}") for kind in ALWAYS]
-    return found.select("doc_id", *counts, F.sha2(joined(always), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    counts = [(F.size("spans") - F.size(F.array_remove(of_kind, kind))).cast("bigint").alias(f"n_{kind}") for kind in COUNTED]
+    return found.select("doc_id", *counts, F.sha2(joined(counted), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

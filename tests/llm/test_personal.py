@@ -52,3 +52,11 @@ def test_account_numbers_before_other_capitals():
             assert list(propose(f"REF AB12 CODE {number}{after}"))[-1] == ("iban", 14, 14 + len(number))
     text = " ".join(numbers)
     assert [text[a:b] for kind, a, b in propose(text) if kind == "iban"] == numbers
+
+
+def test_context_removes_no_confirmed_number(spark):
+    texts = ["In order to pay, use DE89 3704 0044 0532 0130 00", "order number 7, DE89 3704 0044 0532 0130 00"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [(s["kind"], s["start"], s["score"]) for s in r["spans"]] for r in find_personal_data(df).collect()}
+    assert got == {0: [("iban", 21, 0.7)], 1: [("iban", 16, 0.4)]}
+    assert score("version 1.2.3.4", "ip", 8, 15) < score("in order to reach 1.2.3.4", "ip", 18, 25)
