@@ -83,25 +83,58 @@ def test_jsonl_defaults_for_absent_and_null(spark):
     assert rows[3]["source"] == "Web" and rows[3]["hashtags"] == ["x"]
 
 
-def test_results_reader_sees_only_the_newest_run(spark):
+def test_named_folder_holds_one_run(spark):
     base = scratch()
     first = spark.createDataFrame([("a", 1), ("b", 2)], "status string, count long")
     second = spark.createDataFrame([("a", 5)], "status string, count long")
-    for fmt in ("parquet", "json"):
-        sinks.write_results(first, base, f"t_{fmt}", fmt)
-        sinks.write_results(second, base, f"t_{fmt}", fmt)
-        got = [tuple(r) for r in sinks.read_results(spark, base, f"t_{fmt}", fmt).select("status", "count").collect()]
-        assert got == [("a", 5)]
+    for fmt in ("parquet", "json", "csv"):
+        for table in (first, second):
+            folder = sinks.write_results(table, base, f"t_{fmt}", fmt)
+        plain = spark.read.format(fmt).option("header", True).load(folder)
+        for got in (plain, sinks.read_results(spark, base, f"t_{fmt}", fmt)):
+            assert [(r["status"], int(r["count"])) for r in got.collect()] == [("a", 5)]
+    sinks.write_results(first.limit(0), base, "t_parquet")
+    assert sinks.read_results(spark, base, "t_parquet").count() == 0
 
 
-def test_results_reader_after_an_empty_and_an_unfinished_run(spark):
+def test_writes_that_break_off(spark, monkeypatch):
     base = scratch()
-    rows = spark.createDataFrame([("a", 1)], "status string, count long")
-    sinks.write_results(rows, base, "t")
-    sinks.write_results(rows.limit(0), base, "t")
-    assert sinks.read_results(spark, base, "t").count() == 0
-    late = sinks.write_results(rows, base, "t")
-    os.rename(os.path.join(late, "_SUCCESS"), os.path.join(late, "_later"))
-    assert sinks.read_results(spark, base, "t").count() == 0
-    names = [sinks._run_id() for _ in range(50)]
-    assert [n[:22] for n in names] == sorted(n[:22] for n in names)
+    rows = [spark.createDataFrame([(i,)], "n long") for i in range(4)]
+    read = lambda: [r["n"] for r in sinks.read_results(spark, base, "t").collect()]
+    sinks.write_results(rows[0], base, "t")
+    moves, real = [], sinks._Folders.move
+
+    def stop_after(count):
+        moves.clear()
+
+        def move(self, source, target):
+            if len(moves) == count:
+                raise KeyboardInterrupt
+            moves.append(target)
+            real(self, source, target)
+
+        monkeypatch.setattr(sinks._Folders, "move", move)
+
+    for count, seen in ((0, 0), (1, 0)):
+        stop_after(count)
+        with pytest.raises(KeyboardInterrupt):
+            sinks.write_results(rows[1], base, "t")
+        assert read() == [seen] and [r["n"] for r in spark.read.parquet(f"{base}/t").collect()] == [seen]
+    stop_after(2)
+    with pytest.raises(KeyboardInterrupt):
+        sinks.write_results(rows[2], base, "t")
+    assert read() == [2]
+    monkeypatch.setattr(sinks._Folders, "move", real)
+    sinks.write_results(rows[3], base, "t")
+    assert read() == [3] and [r["n"] for r in spark.read.parquet(f"{base}/t").collect()] == [3]
+
+
+def test_partitions_are_replaced_one_by_one(spark):
+    base = scratch()
+    write = lambda rows, values: sinks.replace_partitions(spark.createDataFrame(rows, "n long, year int"), base, "t", "year", values)
+    read = lambda: sorted((r["year"], r["n"]) for r in spark.read.parquet(f"{base}/t").collect())
+    write([(1, 2023), (2, 2024), (3, 2025)], [2023, 2024, 2025])
+    write([(4, 2025), (5, 2025)], [2025])
+    assert read() == [(2023, 1), (2024, 2), (2025, 4), (2025, 5)]
+    write([(6, 2023)], [2023, 2024])
+    assert read() == [(2023, 6), (2025, 4), (2025, 5)]
