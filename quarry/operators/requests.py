@@ -334,6 +334,11 @@ def latest_resource(packages: DataFrame, key: str = "package_id") -> DataFrame:
     return ids.join(chosen, key, "left")
 
 
+def landed_path(url: Column) -> Column:
+    """Where a downloaded file lies under the landing folder: its address without scheme and host."""
+    return F.regexp_replace(url, "^[A-Za-z][A-Za-z0-9+.-]*://[^/]*/+", "")
+
+
 def monthly_backlog(raw: DataFrame, finished: tuple[str, ...] = ("closed", "cancelled")) -> DataFrame:
     """Requests opened, ended and still open at the end of each month, per division.
 

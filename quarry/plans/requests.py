@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from quarry.operators import requests as ops
 from quarry.operators.forecast import monthly_forecast
 from quarry.session import materialize, run_folder
-from quarry.sources import sinks
+from quarry.sources import files, sinks
 from quarry.sources.tables import distinct_by, read_table
 
 KEY = "request_id"
@@ -156,7 +156,7 @@ def service_request_report_tables(raw: DataFrame, out_dir: str | None = None, to
 
     Rows are de-duplicated by request id and conformed once; the conformed
     rows are reused by every summary. A summary whose column is unusable is
-    skipped. With out_dir, each table is written as the newest run of its name.
+    skipped. With out_dir, each table is written under its name.
     """
     rows = distinct_by(raw, KEY)
     # Every summary reads the conformed rows: parse them once.
@@ -227,19 +227,24 @@ def combine_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields])
 
 
-def service_request_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Top types, monthly volume, status mix and map centre of the request rows.
+def catalogue_request_report(packages: DataFrame, landing: str, out_dir: str) -> DataFrame:
+    """Top types, monthly volume, status mix and map centre of the archives that a catalogue names as latest.
 
-    The stored request table stands for the rows of each package's chosen
-    archive. Each summary, and the density grid, is also written as its own
-    table under a fresh run folder.
+    packages holds stored catalogue responses. Their archives have landed under
+    `landing`, each at the path of its address; only the chosen ones are read.
+    Each summary, the density grid and the choice itself are also written as
+    tables under out_dir.
     """
-    raw = read_table(spark, folder, "service_requests")
-    out_dir = run_folder(spark, "service_request_report")
-    chosen = ops.latest_resource(read_table(spark, folder, "portal_packages"))
+    spark = packages.sparkSession
+    chosen = ops.latest_resource(packages)
     sinks.write_results(chosen, out_dir, "chosen_archives")
-    tables = service_request_report_tables(raw, out_dir)
-    return combine_report(tables)
+    # A list of files to read is made on the driver: one path per package.
+    paths = [r["path"] for r in chosen.filter("url is not null").select(ops.landed_path(F.col("url")).alias("path")).distinct().collect()]
+    if not paths:
+        return combine_report({})
+    archives = [f"{landing.rstrip('/')}/{p}" for p in sorted(paths)]
+    raw = files.read_zip_csv(spark, archives, files.zip_csv_columns(spark, archives))
+    return combine_report(service_request_report_tables(raw, out_dir))
 
 
 # DuckDB SQL stating what the request queries return, over the tables as views.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import io
+import itertools
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,59 +143,65 @@ def _csv_chunks(archive: str, content: bytes, rows: int) -> Iterator[pd.DataFram
                 yield chunk.rename(columns=standard_heading)
 
 
-def zip_csv_columns(spark: SparkSession, folder: str, columns: Sequence[str] = REQUEST_FIELDS, glob: str = "*.zip") -> list[str]:
+def _per_archive(spark: SparkSession, folder: str | Sequence[str], glob: str, read, schema) -> DataFrame:
+    """read(name, content) applied to each archive by itself, so a task holds one at a time."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+    files = files.load(folder if isinstance(folder, str) else list(folder)).select("path", "content")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                yield from read(path.as_py().rsplit("/", 1)[-1], content.as_py())
+
+    return files.groupBy("path").applyInArrow(run, schema)
+
+
+def zip_csv_headings(spark: SparkSession, folder: str | Sequence[str], glob: str = "*.zip") -> DataFrame:
+    """archive, column: the standard name of each heading in an archive's first CSV member."""
+
+    def headings(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        for first in itertools.islice(_csv_chunks(name, content, 1), 1):
+            yield pa.record_batch([pa.array([name] * first.shape[1]), pa.array(list(first.columns))], names=["archive", "column"])
+
+    return _per_archive(spark, folder, glob, headings, "archive string, column string")
+
+
+def zip_csv_columns(spark: SparkSession, folder: str | Sequence[str], columns: Sequence[str] = REQUEST_FIELDS, glob: str = "*.zip") -> list[str]:
     """Those of `columns` that at least one archive's header line names.
 
     Passed to read_zip_csv, it keeps a column that no archive has out of the
     table, so that later steps can tell it from one that is empty.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-
-    def headings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                first = next(_csv_chunks(path, content, 1), None)
-                if first is not None:
-                    yield pd.DataFrame({"name": list(first.columns)}, dtype=object)
-
-    found = files.mapInPandas(headings, "name string").filter(F.col("name").isin(list(columns))).distinct()
-    names = {r["name"] for r in found.collect()}
+    found = zip_csv_headings(spark, folder, glob).filter(F.col("column").isin(list(columns))).select("column").distinct()
+    names = {r["column"] for r in found.collect()}
     return [c for c in columns if c in names]
 
 
 def read_zip_csv(
     spark: SparkSession,
-    folder: str,
+    folder: str | Sequence[str],
     columns: Sequence[str] = REQUEST_FIELDS,
     glob: str = "*.zip",
     batch_rows: int = 50_000,
 ) -> DataFrame:
-    """Read every ZIP archive in a folder, taking each archive's first CSV member.
+    """Read every ZIP archive in a folder, or the listed ones, taking each archive's first CSV member.
 
-    Archives are spread over tasks and read in parallel. A task holds archives
-    of at most spark.sql.files.maxPartitionBytes together, or one larger one,
-    and streams their CSV in batches of batch_rows. Headings are brought to
+    Archives are spread over tasks and read in parallel. A task holds one
+    archive at a time and streams its CSV in batches of batch_rows. Headings are brought to
     standard names first ('Creation Date' is creation_date). The
     member chosen is the first, in archive order, whose name ends in '.csv'
     in any case; an archive without one fails the job. All columns are text
     and empty fields are null. One archive is one binary value, so a single
     archive must stay under 2 GB.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    out_cols = list(columns)
-    schema = T.StructType([T.StructField("archive", T.StringType())] + [T.StructField(c, T.StringType()) for c in out_cols])
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                name = str(path).rsplit("/", 1)[-1]
-                for chunk in _csv_chunks(name, content, batch_rows):
-                    frame = pd.DataFrame({"archive": name}, index=chunk.index)
-                    for c in out_cols:
-                        frame[c] = chunk[c] if c in chunk.columns else None
-                    yield frame.astype(object).where(frame.notna(), None)
-
-    return files.mapInPandas(extract, schema)
+    names = ["archive", *columns]
+
+    def rows(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        for chunk in _csv_chunks(name, content, batch_rows):
+            cells = [pa.array(chunk[c], pa.string(), from_pandas=True) if c in chunk.columns else pa.nulls(len(chunk), pa.string()) for c in columns]
+            yield pa.record_batch([pa.array([name] * len(chunk), pa.string()), *cells], names=names)
+
+    return _per_archive(spark, folder, glob, rows, T.StructType([T.StructField(c, T.StringType()) for c in names]))
 
 
 def read_posts_jsonl(spark: SparkSession, path: str) -> DataFrame:
