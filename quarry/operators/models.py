@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
@@ -34,8 +34,8 @@ FOREST_MEMORY_MB = 1024
 WORK_PER_PARTITION = 5_000_000
 
 
-def _vectors(df: DataFrame, features: str, label: str, trees: int = 1, depth: int = 1) -> DataFrame:
-    """Cached (vector, label) rows, placed and ordered by their content.
+def _vectors(df: DataFrame, features: str, label: str, trees: int = 1, depth: int = 1, weight: str | None = None) -> DataFrame:
+    """Cached (vector, label, weight) rows, placed and ordered by their content.
 
     Learners draw each tree's rows by partition and position. Placing rows by
     value makes a seed give the same model however the input was laid out.
@@ -43,12 +43,12 @@ def _vectors(df: DataFrame, features: str, label: str, trees: int = 1, depth: in
     digits between runs.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    rows = df.select(F.col(features).cast("array<double>").alias("__values"), F.col(label).cast("double").alias("__label"))
+    rows = df.select(F.col(features).cast("array<double>").alias("__values"), F.col(label).cast("double").alias("__label"), (F.col(weight) if weight else F.lit(1.0)).alias("__weight"))
     size = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("__values")).alias("width")).first()
     parts = max(1, -(-size["n"] * max(trees * depth, size["width"] or 1) // WORK_PER_PARTITION))
     rows = rows.withColumn("__place", F.transform("__values", lambda x: F.round(x, 6) + F.lit(0.0)))
     placed = rows.repartition(parts, F.xxhash64("__place", "__label")).sortWithinPartitions("__place", "__label")
-    return placed.select(array_to_vector(F.col("__values")).alias("__vec"), "__label").cache()
+    return placed.select(array_to_vector(F.col("__values")).alias("__vec"), "__label", "__weight").cache()
 
 
 def logistic_regression(train: DataFrame, features: str = "features", label: str = "label", C: float = 1.0, max_iter: int = 1000):
@@ -81,15 +81,18 @@ def random_forest(
     max_depth: int | None = 10,
     seed: int = 42,
     max_bins: int = 32,
+    weight: str | None = None,
 ):
-    """Bootstrap forest of Gini trees, sqrt(feature count) candidates per split."""
+    """Bootstrap forest of Gini trees, sqrt(feature count) candidates per split; rows count by the weight column if one is named."""
     depth = MAX_TREE_DEPTH if max_depth is None else min(max_depth, MAX_TREE_DEPTH)
     model = RandomForestClassifier(
         featuresCol="__vec", labelCol="__label", numTrees=num_trees, maxDepth=depth, impurity="gini",
         featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed, maxBins=max_bins,
         cacheNodeIds=True, maxMemoryInMB=FOREST_MEMORY_MB,
     )
-    return model.fit(_vectors(train, features, label, trees=num_trees, depth=depth))
+    if weight:
+        model.setWeightCol("__weight")
+    return model.fit(_vectors(train, features, label, trees=num_trees, depth=depth, weight=weight))
 
 
 def boosted_trees(
@@ -113,16 +116,21 @@ def boosted_trees(
     return model.fit(_vectors(train, features, label, depth=max_depth))
 
 
-def score_rows(model, df: DataFrame, keep: Sequence[str], features: str = "features", threshold: float = 0.5) -> DataFrame:
-    """Positive-class probability and prediction (probability > threshold) per row."""
-    vec = df.select(*keep, array_to_vector(F.col(features).cast("array<double>")).alias("__vec"))
+def probability_of(model, vectors: DataFrame) -> tuple[DataFrame, Column]:
+    """The model applied to column __vec, and the positive class's probability in the outcome."""
     model = model.copy()
     model.setFeaturesCol("__vec")
     for param, value in (("rawPredictionCol", "__raw"), ("probabilityCol", "__prob"), ("predictionCol", "__pred")):
         if model.hasParam(param):
             model._set(**{param: value})
-    out = model.transform(vec)
-    prob = vector_to_array(F.col("__prob"))[1]
+    # A model that met one class only knows no second probability.
+    return model.transform(vectors), F.coalesce(F.get(vector_to_array(F.col("__prob")), F.lit(1)), F.lit(0.0))
+
+
+def score_rows(model, df: DataFrame, keep: Sequence[str], features: str = "features", threshold: float = 0.5) -> DataFrame:
+    """Positive-class probability and prediction (probability > threshold) per row."""
+    vec = df.select(*keep, array_to_vector(F.col(features).cast("array<double>")).alias("__vec"))
+    out, prob = probability_of(model, vec)
     return out.select(*keep, prob.alias("probability"), (prob > F.lit(threshold)).cast("int").alias("prediction"))
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,15 +78,20 @@ def _writer(df: DataFrame, fmt: str):
     return writer.option("header", True).option("escape", '"') if fmt == "csv" else writer
 
 
-def write_results(df: DataFrame, base: str, name: str, fmt: str = "parquet") -> str:
-    """Write df as the table `name` under base, replacing the last run; returns the table's folder."""
+def publish(spark: SparkSession, base: str, name: str, write: Callable[[str], None]) -> str:
+    """Let write(path) fill a new folder, then give it the name under base; returns the named folder."""
     base, run = base.rstrip("/"), _run_id()
     written = f"{base}/{RUNS}/new/{name}/{run}"
-    _writer(df, fmt).save(written)
-    _swap(_Folders(df.sparkSession, base), base, name, written, run)
+    write(written)
+    _swap(_Folders(spark, base), base, name, written, run)
     return f"{base}/{name}"
 
 
+def write_results(df: DataFrame, base: str, name: str, fmt: str = "parquet") -> str:
+    """Write df as the table `name` under base, replacing the last run; returns the table's folder."""
+    return publish(df.sparkSession, base, name, _writer(df, fmt).save)
+
+
 def replace_partitions(df: DataFrame, base: str, name: str, by: str, values: Iterable) -> str:
     """Replace those partitions of the Parquet table `name` that `values` lists with df's rows.
 

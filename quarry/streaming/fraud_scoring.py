@@ -9,15 +9,13 @@ where it stopped without losing or repeating a row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import models, sampling
-from quarry.operators.features import OneHot, Scaler, assemble, smote
+from quarry.operators.features import smote
+from quarry.operators.scorer import FraudScorer
 from quarry.plans import fraud
 from quarry.sources.tables import distinct_by
 
@@ -44,27 +42,6 @@ TRANSACTION_SCHEMA = T.StructType(
 LATENESS = "72 hours"
 
 
-@dataclass
-class FraudScorer:
-    """A trained classifier with the feature state fitted alongside it."""
-
-    model: object
-    encoder: OneHot
-    scaler: Scaler
-    threshold: float = 0.5
-
-    def score(self, rows: DataFrame, keep=("txn_id", "event_time")) -> DataFrame:
-        vec, _ = assemble(self.encoder, self.scaler, encoded_first=True, null_as_zero=True)
-        feats = rows.select(*keep, array_to_vector(vec).alias("__vec"))
-        model = self.model.copy()
-        model.setFeaturesCol("__vec")
-        model.setProbabilityCol("__prob")
-        model.setRawPredictionCol("__raw")
-        model.setPredictionCol("__pred")
-        prob = vector_to_array(F.col("__prob"))[1]
-        return model.transform(feats).select(*keep, prob.alias("score"), (prob > F.lit(self.threshold)).alias("alert"))
-
-
 def start_scoring(
     spark: SparkSession,
     source: str,
