@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -23,7 +25,12 @@ BLOCK_PIECES = 50_000
 REMEMBERED = 1_000_000
 # How the vocabulary marks the last token of a word.
 WORD_END = "</w>"
-MARKS = frozenset(b".,;:!?")
+# Marks at a word's end, but for the apostrophe, which can belong to what follows.
+LAST_MARKS = re.compile(rb"[!-&(-/:-@\[-`{-~]+\Z")
+# Words that hold this may be special tokens, which are told apart from plain text by their letters' case.
+SPECIAL = b"<|"
+# Texts whose new words are learned together.
+LEARNED_BYTES = 4 << 20
 
 
 class WordTokenizer:
@@ -46,7 +53,8 @@ class WordTokenizer:
         for w in words:
             text = w.decode()
             (plain if text.isalpha() else other).append((w, text))
-        ids = np.array(self.tokenizer.encode(" ".join(text for _, text in plain), add_special_tokens=False).ids, dtype="<u4")
+        together = self.tokenizer.encode_batch_fast([" ".join(text for _, text in plain)], add_special_tokens=False)
+        ids = np.array(together[0].ids, dtype="<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else []
         if len(ends) == len(plain):
             data, start = ids.tobytes(), 0
@@ -60,20 +68,42 @@ class WordTokenizer:
     def learn(self, words: set[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known = {}
-        # A mark right after a letter is a token of its own, so both parts serve other words too.
-        parts = {w: (w[:-1], w[-1:]) if w[-1] in MARKS and w[-2:-1].isalpha() else (w,) for w in words if w not in self.known}
+        parts = {}
+        for w in words - self.known.keys():
+            # Marks right after a letter are tokens of their own, so both parts serve other words too.
+            marks = LAST_MARKS.search(w)
+            at = marks.start() if marks else 0
+            parts[w] = (w[:at], w[at:]) if at and w[:at].decode().isalpha() else (w,)
         self._add([p for p in {p for pair in parts.values() for p in pair} if p not in self.known])
         for word, pair in parts.items():
-            self.known[word] = b"".join([self.known[p] for p in pair])
+            if len(pair) > 1:
+                self.known[word] = self.known[pair[0]] + self.known[pair[1]]
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
-        words = (text or "").encode().lower().split()
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
-            self.learn(set(words))
-            return b"".join([self.known[w] for w in words])
+    def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        split = [_words(text) for text in texts]
+        self.learn(set().union(*split))
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
+
+
+def _words(text: str | None) -> list[bytes]:
+    raw = (text or "").encode()
+    if SPECIAL not in raw:
+        return raw.lower().split()
+    return [w if SPECIAL in w else w.lower() for w in raw.split()]
+
+
+def _groups(texts: pa.Array) -> Iterator[list[str | None]]:
+    """Consecutive texts of about LEARNED_BYTES together."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py())
+        size += len(group[-1] or "")
+        if size > LEARNED_BYTES:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 _loaded: dict[str, WordTokenizer] = {}
@@ -87,12 +117,13 @@ def _cut_pieces(path: str, capacity: int, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if path not in _loaded:
             _loaded[path] = WordTokenizer(path)
-        encode = _loaded[path].encode
+        tokenizer = _loaded[path]
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             out: list[tuple] = []
-            for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py()) + end
+            encoded = itertools.chain.from_iterable(map(tokenizer.encode_all, _groups(batch["text"])))
+            for doc, ids in zip(batch["doc"].to_pylist(), encoded):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     out.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))

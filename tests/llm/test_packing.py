@@ -16,10 +16,19 @@ PLAIN = Tokenizer.from_file(word_tokenizer())
 BY_WORD = WordTokenizer(word_tokenizer())
 
 
-@settings(max_examples=400, deadline=None)
-@given(st.text(alphabet=st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("a'sSt \n\t\x0b\x1c éΣσ1")), max_size=60))
-def test_ids_equal_whole_text_ids(text):
-    assert np.frombuffer(BY_WORD.encode(text), dtype="<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+SIGNS = st.one_of(
+    st.characters(exclude_categories=["Cs"]),
+    st.sampled_from("a'sSt \n\t\x0b\x1c éΣσ1,.$%́"),
+    st.sampled_from(["<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>", "<|"]),
+)
+
+
+@settings(max_examples=600, deadline=None)
+@given(st.lists(st.lists(SIGNS, max_size=60).map("".join), max_size=3))
+def test_ids_equal_whole_text_ids(texts):
+    got = [np.frombuffer(ids, dtype="<u4").tolist() for ids in BY_WORD.encode_all(texts)]
+    assert got == [PLAIN.encode(text, add_special_tokens=False).ids for text in texts]
+
 
 
 def test_pieces_fill_sequences(spark):
