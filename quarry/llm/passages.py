@@ -76,6 +76,11 @@ def _find_segments(min_words: int, gram: int):
                 start = np.flatnonzero(change & whole)
                 breaks = np.append(np.flatnonzero(change | ~whole), n)
                 stop = breaks[np.searchsorted(breaks, start) + 1]
+                # A text that repeats a few words on and on has one anchor throughout; its segments are cut to size.
+                cuts = -(-(stop - start) // min_words)
+                nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+                start, stop = np.repeat(start, cuts) + nth * min_words, np.repeat(stop, cuts)
+                stop = np.minimum(stop, start + min_words)
                 # A text that repeats itself within a window can have an anchor at several places of one segment.
                 close = np.zeros(len(runs) + 1, dtype=np.int64)
                 for step in range(1, reach + 1):
@@ -98,22 +103,30 @@ def _find_segments(min_words: int, gram: int):
     return run
 
 
-def _cut_segments(min_words: int):
+def _segment_bits(min_words: int, shards: int) -> tuple[int, int]:
+    """Bits for a segment's number of windows and for its shard, in a number that also holds its start."""
+    return min_words.bit_length(), shards.bit_length()
+
+
+def _cut_segments(min_words: int, shards: int):
     """Documents with their listed segments to one row per segment with its words as 32-bit hashes."""
+    window_bits, shard_bits = _segment_bits(min_words, shards)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             listed = batch["segments"]
             at = listed.offsets.to_numpy()
-            parts = listed.values
-            start = parts.field("start").to_numpy()
-            windows = parts.field("windows").to_numpy()
+            packed = listed.values.to_numpy()
+            shard = (packed & ((1 << shard_bits) - 1)).astype(np.int32)
+            windows = (packed >> shard_bits) & ((1 << window_bits) - 1)
+            spread = (packed >> (shard_bits + window_bits)) & 1 == 1
+            start = (packed >> (shard_bits + window_bits + 1)).astype(np.int32)
             for chunk in word_chunks(batch["text"]):
                 h = (chunk.hashes() >> np.uint64(32)).astype(np.uint32)
                 a, b = at[chunk.first_row], at[chunk.first_row + chunk.n_rows]
                 row = np.repeat(np.arange(chunk.n_rows), np.diff(at[chunk.first_row : chunk.first_row + chunk.n_rows + 1]))
                 begin = chunk.row_words[row] + start[a:b]
-                size = windows[a:b].astype(np.int64) + min_words - 1
+                size = windows[a:b] + min_words - 1
                 offsets = np.concatenate([[0], np.cumsum(size)])
                 for i, j in _pieces(offsets, 1 << 21):
                     words = h[np.repeat(begin[i:j] - offsets[i:j], size[i:j]) + np.arange(offsets[i], offsets[j])]
@@ -121,9 +134,8 @@ def _cut_segments(min_words: int):
                         pa.binary(), j - i, [None, pa.py_buffer(((offsets[i : j + 1] - offsets[i]) * 4).astype(np.int32)), pa.py_buffer(words)]
                     )
                     rows = pa.array(chunk.first_row + row[i:j])
-                    shard, spread = (parts.field(x).slice(a + i, j - i) for x in ("shard", "spread"))
                     yield pa.record_batch(
-                        [shard, spread, batch["key_id"].take(rows), batch["key_text"].take(rows), pa.array(start[a + i : a + j]), content],
+                        [pa.array(shard[a + i : a + j]), pa.array(spread[a + i : a + j]), batch["key_id"].take(rows), batch["key_text"].take(rows), pa.array(start[a + i : a + j]), content],
                         names=["shard", "spread", *KEY, "start", "words"],
                     )
 
@@ -258,21 +270,17 @@ def remove_repeated_passages(
     repeated = written(segments.groupBy("anchor").agg(F.sum("places").alias("n")).filter("n > 1"), "anchors")
     shards = blocks_for(repeated.agg(F.sum("n")).first()[0] or 0, shard_segments)
     spread = F.ceil(F.col("n") / shard_segments)
-    dealt = segments.join(repeated, "anchor").select(
-        *KEY,
-        F.struct(
-            "start",
-            "windows",
-            F.pmod(F.xxhash64("anchor", F.pmod(F.hash(*KEY), spread)), F.lit(shards)).cast("int").alias("shard"),
-            (spread > 1).alias("spread"),
-        ).alias("segment"),
-    )
+    window_bits, shard_bits = _segment_bits(min_words, shards)
+    shard = F.pmod(F.xxhash64("anchor", F.pmod(F.hash(*KEY), spread)), F.lit(shards))
+    # One number per segment, as many of them travel: start, whether its anchor is spread, windows and shard.
+    packed = F.shiftleft((2 * F.col("start") + (spread > 1).cast("int")).cast("bigint"), window_bits) + F.col("windows")
+    dealt = segments.join(repeated, "anchor").select(*KEY, (F.shiftleft(packed, shard_bits) + shard).alias("segment"))
     listed = dealt.groupBy(*KEY).agg(F.collect_set("segment").alias("segments"))
     cut = (
         base.join(listed, KEY)
         .dropDuplicates(KEY)
         .select(*KEY, "text", "segments")
-        .mapInArrow(_cut_segments(min_words), "shard int, spread boolean, key_id long, key_text int, start int, words binary")
+        .mapInArrow(_cut_segments(min_words, shards), "shard int, spread boolean, key_id long, key_text int, start int, words binary")
     )
     found = written(cut.groupBy("shard").applyInArrow(_search_shard(min_words), REMOVED), "spans")
     meeting = found.filter("window is not null").withColumn("place", F.struct(*KEY, "start"))
