@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 
 from quarry.session import run_folder
 
-# Stands for a null document number in keys; it sorts before every other number.
-NO_ID = -(2**63)
+# Documents without a number have keys below this one, which sort before all others.
+LEAST_ID = -(2**62)
 
 
 def key_columns(id_col: str, text_col: str) -> list[Column]:
     """Two columns, key_id and key_text, that tell documents apart.
 
     The number alone would do for clean tables. The text's hash keeps apart
-    documents that share a number; rows repeated exactly share a key and are
-    treated as one document that is reported once per row.
+    documents that share a number, and a longer one stands for a missing number.
+    Rows repeated exactly share a key and are treated as one document that is
+    reported once per row. Numbers below LEAST_ID count as missing.
     """
+    number = F.col(id_col).cast("bigint")
+    unnumbered = F.xxhash64(F.col(text_col)).bitwiseAND(F.lit(2**62 - 1)) + F.lit(-(2**63))
     return [
-        F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("key_id"),
+        F.when(number >= LEAST_ID, number).otherwise(unnumbered).alias("key_id"),
         F.hash(F.col(text_col)).alias("key_text"),
     ]
 
@@ -31,7 +34,7 @@ KEY = ["key_id", "key_text"]
 
 def own_id(name: str) -> Column:
     """The document number behind key_id."""
-    return F.when(F.col("key_id") != NO_ID, F.col("key_id")).alias(name)
+    return F.when(F.col("key_id") >= LEAST_ID, F.col("key_id")).alias(name)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

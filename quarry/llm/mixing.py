@@ -110,10 +110,30 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mix itself: docs with each row as often as mix_sources takes it."""
-    copies = mix_sources(docs, id_col, text_col, source_col, **options).groupBy(*KEY).agg(F.max("copies").alias("copies"))
-    keyed = docs.select("*", *key_columns(id_col, text_col)).join(copies.filter("copies > 0"), KEY)
-    return keyed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")
+    """The mix itself: docs with each row as often as mix_sources takes it.
+
+    Of rows repeated exactly, the mix may take some once more than the others.
+    Such rows are numbered within each part of the table, so a group of them
+    that holds much of it is spread, and as many as the mix asks for get the
+    additional copy. All columns stay, whatever their names.
+    """
+    group = [*KEY, "key_source"]
+    taken = mix_sources(docs, id_col, text_col, source_col, **options).withColumn("key_source", F.xxhash64("source"))
+    taken = taken.groupBy(*group).agg(F.floor(F.avg("copies")).alias("copies"), F.sum("copies").alias("all"), F.count("*").alias("rows"))
+    taken = written(taken.select(*group, "copies", (F.col("all") - F.col("copies") * F.col("rows")).alias("more")), "copies")
+    keys = [*key_columns(id_col, text_col), F.xxhash64(source_col).alias("key_source")]
+    # One group per source and pass at most is split between two numbers of copies.
+    split = taken.filter("more > 0").select(*group, "more")
+    parts = docs.select(*keys, F.spark_partition_id().alias("part")).join(split, group).groupBy(*group, "part", "more").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.greatest(F.lit(0), F.least("n", F.col("more") - F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    extra = written(parts.select(*group, "part", left.alias("extra")).filter("extra > 0"), "additional-copies")
+    keyed = docs.select(F.struct("*").alias("row"), *keys, F.spark_partition_id().alias("part"))
+    once_more = keyed.join(extra, [*group, "part"])
+    nth = F.row_number().over(Window.partitionBy(*group, "part").orderBy(F.lit(0)))
+    once_more = once_more.withColumn("nth", nth).filter("nth <= extra").select("row")
+    several = keyed.join(taken.filter("copies > 0"), group).select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return several.select("row").union(once_more).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import KEY, NO_ID, key_columns, written
+from quarry.llm.common import KEY, LEAST_ID, key_columns, written
 from quarry.llm.components import connected_components
 from quarry.sources.tables import read_table
 
@@ -143,26 +143,28 @@ def near_duplicates(
     component_id is the smallest number in the row's group; groups join
     fingerprints that differ in at most max_bits bits (0 to 4), directly or
     through others. Texts without words, null included, share fingerprint 0. A
-    null number counts as smaller than all others and stays null. Repeated rows
+    null number stays null and counts for no group, unless it has no other. Repeated rows
     fall into one group and are each reported.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be 0 to 4")
     base = docs.select(*key_columns(id_col, text_col), F.col(text_col).cast("binary").alias("text"))
     rows = written(base.mapInArrow(_fingerprints(shingle), "key_id long, key_text int, fp long"), "fingerprints")
-    distinct = rows.groupBy("fp").agg(F.min(F.struct(*KEY)).alias("least"))
+    # Documents with a number come first.
+    place = F.struct((F.col("key_id") < LEAST_ID).alias("unnumbered"), *KEY)
+    distinct = rows.groupBy("fp").agg(F.min(place).alias("least"))
     keyed = distinct.select("fp", F.explode(F.array(*_byte_keys(max_bits))).alias("key"))
     links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_link_keys(max_bits), "a long, b long")
     roots = connected_components(links)
     grouped = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
     lowest = grouped.groupBy("root").agg(F.min("least").alias("first"))
     classes = grouped.join(lowest, "root").select("fp", "first")
-    clean = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
+    clean = lambda c: F.when(F.col(c) >= LEAST_ID, F.col(c))
     return rows.join(classes, "fp").select(
         clean("key_id").alias(id_col),
         F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
         clean("first.key_id").alias("component_id"),
-        (F.struct(*KEY) == F.col("first")).alias("is_first"),
+        (place == F.col("first")).alias("is_first"),
         *KEY,
     )
 
@@ -170,9 +172,10 @@ def near_duplicates(
 def without_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """docs with one row of each group: the one with the smallest number."""
+    """docs with one row of each group: the one with the smallest number. All columns stay, whatever their names."""
     first = near_duplicates(docs, id_col, text_col, shingle, max_bits).filter("is_first").select(*KEY).distinct()
-    return docs.select("*", *key_columns(id_col, text_col)).join(first, KEY).dropDuplicates(KEY).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), *key_columns(id_col, text_col))
+    return keyed.join(first, KEY).dropDuplicates(KEY).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

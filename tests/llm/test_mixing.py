@@ -46,6 +46,15 @@ def test_mix_meets_targets(spark):
     assert mixed_documents(df).count() == sum(again.values())
 
 
+def test_equal_rows_are_taken_as_often_as_the_mix_says(spark):
+    same = [(1, "a b", "x", 7, 8)] * 400 + [(2, "a b c", "y", 7, 8)] * 100 + [(None, "d", "y", 7, 8)]
+    df = spark.createDataFrame(same, "doc_id long, text string, source string, copies int, key_id int").repartition(6)
+    want = {(r["doc_id"], r["source"]): r["copies"] for r in mix_sources(df).groupBy("doc_id", "source").sum("copies").toDF("doc_id", "source", "copies").collect()}
+    got = mixed_documents(df)
+    assert got.columns == df.columns
+    assert {(r["doc_id"], r["source"]): r["count"] for r in got.groupBy("doc_id", "source").count().collect()} == {k: n for k, n in want.items() if n}
+
+
 def test_odd_tables(spark):
     one = spark.createDataFrame([(None, None, None), (1, "a b", "x"), (1, "a b", "x")], "doc_id long, text string, source string")
     assert sorted((r["size"], r["source_size"]) for r in mix_sources(one).collect()) == [(0, 0), (2, 4), (2, 4)]

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from quarry.llm.components import connected_components
-from quarry.llm.simhash import _byte_keys, fingerprint, link_group, near_duplicates
+from quarry.llm.simhash import _byte_keys, fingerprint, link_group, near_duplicates, without_near_duplicates
 
 
 def plain_fingerprint(text):
@@ -76,7 +76,10 @@ def test_large_group_walks_by_changed_bits():
 def test_odd_rows(spark):
     df = spark.createDataFrame([(5, "a b c"), (5, "a b c"), (None, "a b c"), (9, "x y z")], "doc_id long, text string")
     got = sorted(((r["doc_id"], r["component_id"]) for r in near_duplicates(df).collect()), key=str)
-    assert got == [(5, None), (5, None), (9, 9), (None, None)]
+    assert got == [(5, 5), (5, 5), (9, 9), (None, 5)]
+    lone = spark.createDataFrame([(None, "a b c", 1), (None, "x y z", 2), (3, "x y z", 3)], "doc_id long, text string, key_id int")
+    assert sorted(r["component_id"] or 0 for r in near_duplicates(lone).collect()) == [0, 3, 3]
+    assert sorted((r["doc_id"] or 0, r["key_id"]) for r in without_near_duplicates(lone).collect()) == [(0, 1), (3, 3)]
     assert near_duplicates(df.limit(0)).count() == 0
 
 
