@@ -88,17 +88,25 @@ def _wordy_runs(min_lines: int, min_words: int):
     return find
 
 
+def _later_copies(places: DataFrame, first: DataFrame, by: list[str]) -> DataFrame:
+    """What is left of runs (key, at, size) that stand earlier too: their lines outside an overlapping first copy."""
+    inside = (F.col("key_id") == F.col("first.key_id")) & (F.col("key_text") == F.col("first.key_text"))
+    start = F.when(inside, F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
+    later = places.join(first, by).filter("place > first").withColumn("start", start)
+    return later.select(*KEY, F.col("start").alias("at"), (F.col("at") + F.col("size") - F.col("start")).alias("size"))
+
+
 def repeated_wordy_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Runs (key, at, size) of fewer than min_lines lines with min_words words or more that also stand earlier."""
+    """Later copies (key, at, size) of runs of fewer than min_lines lines that hold min_words words or more."""
     runs = lines.mapInArrow(_wordy_runs(min_lines, min_words), "key_id long, key_text int, at int, size int, run long")
     runs = runs.withColumn("place", F.struct(*KEY, "at"))
     repeated = runs.groupBy("size", "run").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1")
     first = written(repeated.select("size", "run", "first"), "wordy-runs")
-    return runs.join(first, ["size", "run"]).filter("place > first").select(*KEY, "at", "size")
+    return _later_copies(runs, first, ["size", "run"])
 
 
 def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
-    """Places (key, at) from which min_lines lines also stand earlier."""
+    """Later copies (key, at, size) of runs of min_lines lines; longer ones are made up of them."""
     places = _ranked(_line_pairs(lines))
     length = 2
     while length < min_lines:
@@ -109,7 +117,7 @@ def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
         length += step
     places = written(places.withColumn("place", F.struct(*KEY, "at")), "line-places")
     first = places.groupBy("rank").agg(F.min("place").alias("first"))
-    return places.join(first, "rank").filter("place > first").select(*KEY, "at")
+    return _later_copies(places.withColumn("size", F.lit(min_lines)), first, ["rank"])
 
 
 def _without_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -135,22 +143,23 @@ def remove_repeated_lines(
 
     A line goes if it belongs to consecutive lines that also stand earlier, in a
     document with a smaller number or higher up in the same one, and that are
-    min_lines lines or hold min_words words or more; lines without words are looked through and stay. Null texts stay null, a
-    null number sorts first, and rows repeated exactly count as one document
-    and leave each other alone. Existing columns called kept or n_removed are
+    min_lines lines or hold min_words words or more. Where a text repeats itself
+    without a break, one whole copy stays. Lines without words are looked through
+    and stay. Null texts stay null, a null number sorts first, and rows repeated
+    exactly count as one document and leave each other alone. Existing columns called kept or n_removed are
     replaced.
     """
     if min_lines < 2:
         raise ValueError("min_lines must be 2 or more")
-    others = [c for c in docs.columns if c not in ("kept", "n_removed", *KEY)]
-    keyed = docs.select(*others, *key_columns(id_col, text_col))
-    lines = _hashed_lines(keyed, text_col)
-    runs = repeated_runs(lines, min_lines).withColumn("size", F.lit(min_lines)).unionByName(repeated_wordy_runs(lines, min_lines, min_words))
+    others = [c for c in docs.columns if c not in ("kept", "n_removed")]
+    keyed = docs.select(F.struct(*others).alias("row"), F.col(text_col).alias("text"), *key_columns(id_col, text_col))
+    lines = _hashed_lines(keyed, "text")
+    runs = repeated_runs(lines, min_lines).unionByName(repeated_wordy_runs(lines, min_lines, min_words))
     numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("size") - 1))))
     repeated = runs.groupBy(*KEY).agg(numbers.alias("repeated"))
     without_lines = F.pandas_udf(_without_lines, "kept string, n_removed long")
-    cut = keyed.join(repeated, KEY, "left").withColumn("cut", without_lines(F.col(text_col), F.col("repeated")))
-    return cut.select(*others, "cut.kept", "cut.n_removed")
+    cut = keyed.join(repeated, KEY, "left").withColumn("cut", without_lines(F.col("text"), F.col("repeated")))
+    return cut.select("row.*", "cut.kept", "cut.n_removed")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

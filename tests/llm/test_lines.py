@@ -21,8 +21,9 @@ def plain(rows, n):
         lines = (text or "").split("\n")
         gone = set()
         for s in range(len(full[i]) - n + 1):
-            if first[tuple(lines[k] for k in full[i][s : s + n])] != (i, s):
-                gone.update(full[i][s : s + n])
+            where, start = first[tuple(lines[k] for k in full[i][s : s + n])]
+            if (where, start) != (i, s):
+                gone.update(full[i][max(s, start + n) if where == i else s : s + n])
         out[i] = (None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
     return out
 
@@ -41,6 +42,11 @@ def test_matches_plain_search(spark, n):
     assert {r["source"] for r in got} == {"own"}
 
 
+def test_one_whole_copy_and_all_columns_stay(spark):
+    df = spark.createDataFrame([(1, "a\na\na\na\na", 5, 6)], "doc_id long, text string, key_id int, key_text int")
+    assert remove_repeated_lines(df).collect()[0].asDict() == {"doc_id": 1, "text": "a\na\na\na\na", "key_id": 5, "key_text": 6, "kept": "a\na\na", "n_removed": 2}
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\nd")], "doc_id long, text string")
     assert sorted((r["doc_id"], r["kept"]) for r in remove_repeated_lines(df).collect()) == [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "d")]
@@ -50,16 +56,16 @@ def test_repeated_rows_and_empty_table(spark):
 def plain_with_words(rows, min_lines, min_words):
     """Lines gone by document, if runs of every length are compared."""
     full = {i: [(k, line) for k, line in enumerate(text.split("\n")) if line.split()] for i, text in rows}
-    seen, gone = set(), {i: set() for i, _ in rows}
+    seen, gone = {}, {i: set() for i, _ in rows}
     for i in sorted(full):
         for s in range(len(full[i])):
             for n in range(1, min(min_lines, len(full[i]) - s) + 1):
                 run = full[i][s : s + n]
                 lines = tuple(line for _, line in run)
                 if n == min_lines or sum(len(line.split()) for line in lines) >= min_words:
-                    if lines in seen:
-                        gone[i].update(k for k, _ in run)
-                    seen.add(lines)
+                    where, start = seen.setdefault(lines, (i, s))
+                    if (where, start) != (i, s):
+                        gone[i].update(k for k, _ in full[i][max(s, start + n) if where == i else s : s + n])
     return {i: len(lines) for i, lines in gone.items()}
 
 
