@@ -152,10 +152,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts per kind, all spans, and a hash of those of the counted kinds, for every document."""
+    """Counts per kind, all spans with their scores, and a hash of those of the counted kinds, for every document."""
     found = find_personal_data(read_table(spark, folder, "documents"))
     counted = F.filter("spans", lambda s: s["kind"].isin(*COUNTED))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
     of_kind = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size("spans") - F.size(F.array_remove(of_kind, kind))).cast("bigint").alias(f"n_{kind}") for kind in COUNTED]
-    return found.select("doc_id", *counts, F.sha2(joined(counted), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(joined(counted), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"), F.transform("spans", lambda s: s["score"]).alias("scores"))

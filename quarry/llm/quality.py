@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from quarry.llm.words import BREAK_PATTERN, WORD_PATTERN
 from quarry.sources.tables import read_table
 
-# Frequent function words of English, French, German and Spanish prose.
+# Frequent function words of English, French, German and Spanish prose, and the codes of these languages.
 STOP_WORDS = [
     "the", "of", "and", "to", "in", "is", "that", "with", "for", "be",
     "de", "la", "le", "les", "et", "des", "que", "un", "une", "en",
     "der", "die", "und", "das", "den", "nicht", "von", "mit", "ein", "zu",
     "el", "los", "las", "y", "por", "se", "para", "con", "no", "del",
 ]
+LANGUAGES = ["en", "fr", "de", "es"]
 
 
 @dataclass(frozen=True)
@@ -99,8 +100,16 @@ def _repeat_words(words: Column) -> Column:
     )
 
 
-def quality_measures(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """A struct of counts over one whole text; a null text counts as empty."""
+def _language(docs: DataFrame, lang_col: str) -> Column:
+    return F.col(lang_col) if lang_col in docs.columns else F.lit(None).cast("string")
+
+
+def quality_measures(text: Column, lang: Column, stop_words: Sequence[str] = STOP_WORDS, languages: Sequence[str] = LANGUAGES) -> Column:
+    """A struct of counts over one whole text; a null text counts as empty.
+
+    Stop words are counted where lang, the text's language, is one of those that
+    the list is for; elsewhere their number is null, which passes every rule.
+    """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
 
@@ -112,7 +121,7 @@ def quality_measures(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Co
             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
             _repeat_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(list(stop_words)))).cast("bigint").alias("n_stop_words"),
+            F.when(lang.isin(list(languages)), F.size(F.filter(words, lambda w: F.lower(w).isin(list(stop_words)))).cast("bigint")).alias("n_stop_words"),
             F.size(lines).cast("bigint").alias("n_lines"),
         )
 
@@ -132,6 +141,7 @@ def judge_quality(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
+    lang_col: str = "lang",
     base_rules: Sequence[Rule] = BASE_RULES,
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
@@ -139,9 +149,10 @@ def judge_quality(
 
     Returns the number, the measures, base_failed, kept and failed_rules (names,
     in the tables' order). Each row is judged by itself, so repeated rows and
-    null numbers need no care; other columns are not read.
+    null numbers need no care. The stop-word rule is for prose in LANGUAGES by
+    lang_col; it is left out where that says otherwise, is null or is absent.
     """
-    measured = docs.select(F.col(id_col), quality_measures(F.col(text_col)).alias("m"))
+    measured = docs.select(F.col(id_col), quality_measures(F.col(text_col), _language(docs, lang_col)).alias("m"))
     m = F.col("m")
     failed = F.filter(
         F.array(*[F.when(~r.passes(m), F.lit(r.name)) for r in [*base_rules, *rules]]), lambda name: name.isNotNull()
@@ -153,10 +164,10 @@ def judge_quality(
 
 
 def good_documents(
-    docs: DataFrame, text_col: str = "text", base_rules: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", base_rules: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """The rows of docs whose text passes every rule."""
-    return docs.filter(_let(quality_measures(F.col(text_col)), lambda m: all_pass(m, [*base_rules, *rules])))
+    return docs.filter(_let(quality_measures(F.col(text_col), _language(docs, lang_col)), lambda m: all_pass(m, [*base_rules, *rules])))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

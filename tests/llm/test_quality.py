@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from quarry.llm.quality import Rule, judge_quality
+from quarry.llm.quality import Rule, good_documents, judge_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -43,6 +43,14 @@ def test_rules_table_and_empty_input(spark):
     assert judge_quality(df.limit(0)).count() == 0
 
 
+def test_stop_words_only_where_the_list_is_for(spark):
+    text = "слово " * 20 + " ".join(f"w{i}" for i in range(60))
+    df = spark.createDataFrame([(1, text, "en"), (2, text, "ru"), (3, text, None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["failed_rules"] for r in judge_quality(df).collect()} == {1: ["stop words"], 2: [], 3: []}
+    assert [r["doc_id"] for r in good_documents(df).orderBy("doc_id").collect()] == [2, 3]
+    assert judge_quality(df.drop("lang")).filter("kept").count() == 3
+
+
 def test_no_python_in_the_plan(spark):
     plan = judge_quality(spark.createDataFrame([(1, "x")], "doc_id long, text string"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
