@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import running_sums_desc
@@ -221,11 +221,18 @@ def model_summary(scored: DataFrame, by: Sequence[str] = ("model",), label: str
     return both.join(rep, by).select(*by, "roc_auc", "average_precision", "precision", "recall")
 
 
-def risk_segments(scored: DataFrame, edges: tuple[float, float] = (0.3, 0.7), by: Sequence[str] = (), label: str = "label", score: str = "score") -> DataFrame:
+RISK_EDGES = (0.3, 0.7)
+
+
+def risk_level(score: Column, edges: tuple[float, float] = RISK_EDGES) -> Column:
+    """'low' below the first edge, 'high' from the second."""
+    return F.when(score < edges[0], "low").when(score < edges[1], "medium").otherwise("high")
+
+
+def risk_segments(scored: DataFrame, edges: tuple[float, float] = RISK_EDGES, by: Sequence[str] = (), label: str = "label", score: str = "score") -> DataFrame:
     """Low / medium / high risk groups by score with size, positives, rate and mean score."""
     by = list(by)
-    lo, hi = edges
-    seg = F.when(F.col(score) < lo, "low").when(F.col(score) < hi, "medium").otherwise("high")
+    seg = risk_level(F.col(score), edges)
     return (
         scored.filter(F.col(score).isNotNull())
         .groupBy(*by, seg.alias("segment"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import churn, clinical, fraud, posts, requests
+from quarry.plans import churn, clinical, fraud, posts, requests, retention
 from tests.compare import same_rows
 
 CASES = [
@@ -36,6 +36,7 @@ CASES = [
     (clinical.correlation_matrix, clinical.CORRELATION_MATRIX_SQL),
     (churn.impute_median, churn.IMPUTE_MEDIAN_SQL),
     (churn.rate_by_segment, churn.RATE_BY_SEGMENT_SQL),
+    (retention.customer_lifetime_value, retention.CUSTOMER_LIFETIME_VALUE_SQL),
     (fraud.class_profile, fraud.CLASS_PROFILE_SQL),
     (posts.clean_text_query, posts.CLEAN_TEXT_SQL),
     (posts.post_date, posts.POST_DATE_SQL),
