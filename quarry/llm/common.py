@@ -32,6 +32,14 @@ def key_columns(id_col: str, text_col: str) -> list[Column]:
 KEY = ["key_id", "key_text"]
 
 
+def short_keys(docs: DataFrame, id_col: str, text_col: str) -> list[Column]:
+    """key_columns for keys that travel with many rows: the text's hash is left at 0 if numbers alone tell documents apart."""
+    number = F.col(id_col).cast("bigint").alias("number")
+    unclear = docs.groupBy(number).agg(F.count("*").alias("n")).filter(f"n > 1 or number is null or number < {LEAST_ID}")
+    keys = key_columns(id_col, text_col)
+    return [keys[0], F.lit(0).alias("key_text")] if unclear.isEmpty() else keys
+
+
 def own_id(name: str) -> Column:
     """The document number behind key_id."""
     return F.when(F.col("key_id") >= LEAST_ID, F.col("key_id")).alias(name)

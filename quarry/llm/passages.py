@@ -9,7 +9,7 @@ How the work is spread:
 1. Each window has an anchor, the smallest hash among its runs of GRAM words.
    Equal windows have equal anchors, so only windows that share an anchor need
    to meet. Neighbouring windows with one anchor form a segment; about one
-   segment starts every eight words.
+   segment starts every nine words.
 2. Anchors found at one place only are dropped. The rest are dealt to shards. An anchor
    with more segments than a shard takes is spread over several.
 3. Each shard indexes its distinct segments (words as symbols) and looks up all
@@ -28,12 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import KEY, blocks_for, key_columns, own_id, written
+from quarry.llm.common import KEY, blocks_for, own_id, short_keys, written
 from quarry.llm.fm_index import FmIndex
 from quarry.llm.words import mix, word_chunks
 from quarry.sources.tables import read_table
 
-GRAM = 6
+GRAM = 5
 # Segments per index: about a million words, some 100 MB while it is built.
 SHARD_SEGMENTS = 40_000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -265,7 +265,7 @@ def remove_repeated_passages(
     """
     if min_words < GRAM:
         raise ValueError(f"min_words must be {GRAM} or more")
-    base = docs.select(*key_columns(id_col, text_col), F.col(text_col).alias("text"))
+    base = docs.select(*short_keys(docs, id_col, text_col), F.col(text_col).alias("text"))
     segments = base.mapInArrow(_find_segments(min_words, GRAM), "anchor long, key_id long, key_text int, start int, windows int, places int")
     repeated = written(segments.groupBy("anchor").agg(F.sum("places").alias("n")).filter("n > 1"), "anchors")
     shards = blocks_for(repeated.agg(F.sum("n")).first()[0] or 0, shard_segments)
