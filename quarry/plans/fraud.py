@@ -269,7 +269,7 @@ def fraud_type_drift(spark: SparkSession, folder: str) -> DataFrame:
     """
     parts = [distinct_by(read_table(spark, folder, t), KEY).select("type", "event_time", LABEL) for t in ("ledger_history", "transactions")]
     rows = parts[0].unionByName(parts[1])
-    months = rows.groupBy("type", F.date_format("event_time", "yyyy-MM").alias("month")).agg(
+    months = rows.groupBy("type", F.date_format(F.convert_timezone(None, F.lit("UTC"), "event_time"), "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("frauds")
     )
     rate = F.col("frauds") / F.col("n")

@@ -6,10 +6,12 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import clean, features, metrics, neighbors, requests, sampling, stats, text
+from quarry.operators.cells import cut_into_cells
 
 
 def test_latest_resource_example(spark):
@@ -259,3 +261,32 @@ def test_smooth_density_keeps_total(spark):
     assert total == pytest.approx(7.0)
     peak = {(r["cell_lat"], r["cell_lon"]): r["density"] for r in out.collect()}
     assert peak[(10, 20)] > peak[(11, 20)] > 0
+
+
+@pytest.mark.parametrize("exclude", [True, False])
+def test_search_by_cells_equals_brute_force(spark, exclude):
+    """Groups, equal rows, ties on a grid and lone far points, cut into cells of about 16 rows."""
+    rng = np.random.default_rng(8)
+    points = np.concatenate([rng.normal(size=(300, 3)) + rng.integers(0, 9, size=(300, 1)) * 4, rng.integers(0, 3, size=(150, 3)), np.full((90, 3), 2.0), [[900.0, -900.0, 0.0]]])
+    frame = spark.createDataFrame([(i, [float(x) for x in v], i % 2) for i, v in enumerate(points)], "id long, features array<double>, label int").repartition(3)
+    got = neighbors.nearest_neighbors(frame, frame, 6, "id", "id", payload=["label"], exclude_same_key=exclude, block_rows=16)
+    found = {}
+    for r in got.collect():
+        assert r["label"] == r["neighbor_key"] % 2 and np.allclose(r["neighbor_features"], points[r["neighbor_key"]])
+        found.setdefault(r["query_key"], []).append((r["rank"], r["neighbor_key"]))
+    squares = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    for i, line in enumerate(squares):
+        want = [j for j in np.lexsort((np.arange(len(line)), line)) if not (exclude and j == i)][:6]
+        assert [j for _, j in sorted(found[i])] == want
+
+
+def test_share_of_cells_in_reach_falls_as_rows_grow(spark):
+    rng = np.random.default_rng(2)
+    shares = []
+    for n in (2_000, 16_000):
+        points = rng.normal(size=(n, 4))
+        frame = spark.createDataFrame(pd.DataFrame({"id": range(n), "features": points.tolist()}))
+        cells = cut_into_cells(frame, "id", "features", n, 64)
+        fifth = np.sqrt(np.sort(((points[:100, None] - points[None]) ** 2).sum(axis=2), axis=1)[:, 5])
+        shares.append(np.mean([len(c) for c in cells.within_reach(points[:100], fifth)]) / len(cells.ids))
+    assert shares[1] < shares[0] / 2 and shares[1] < 0.15
