@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +36,11 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "rank") ->
     return ranked(df.orderBy(*order).limit(k), order, name)
 
 
+def literal_array(values: Sequence, kind: str = "string") -> Column:
+    """A constant array, one expression however many values it has."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def unpivot(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """Columns to rows: one (name, value) row per listed column."""
     return df.unpivot(list(ids), list(columns), name, value)

@@ -16,12 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import keyed_hash, unit_interval
+from quarry.operators.common import literal_array
 from quarry.operators.neighbors import nearest_neighbors
 from quarry.operators.ordering import hash_positions
 
-# Most categories a one-hot encoder will fit; beyond this a column is not categorical.
-MAX_CATEGORIES = 10_000
-
 
 @dataclass
 class Scaler:
@@ -74,11 +72,14 @@ class OneHot:
     names: list[str] = field(default_factory=list)
 
     def vector(self, c: str) -> Column:
-        entries = []
-        for v in self.categories[c]:
-            hit = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-            entries.append(F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0)))
-        return F.array(*entries) if entries else F.array().cast("array<double>")
+        """0/1 entries by category; the expression does not grow with their number."""
+        values = self.categories[c]
+        place = F.coalesce(F.array_position(literal_array(values), F.col(c).cast("string")), F.lit(0)).cast("int")
+        if None in values:
+            place = F.when(F.col(c).isNull(), F.lit(values.index(None) + 1)).otherwise(place)
+        zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+        hit = F.concat(zeros(place - 1), F.array(F.lit(1.0)), zeros(F.lit(len(values)) - place))
+        return F.when(place > 0, hit).otherwise(zeros(F.lit(len(values))))
 
     def feature_names(self, c: str, sep: str = "=") -> list[str]:
         return [f"{c}{sep}{'null' if v is None else v}" for v in self.categories[c]]
@@ -89,22 +90,17 @@ def _code_point_key(v):
 
 
 def fit_one_hot(df: DataFrame, columns: Sequence[str], keep_null: bool = False) -> OneHot:
-    """Distinct values of each column, from two aggregate passes over all columns.
+    """Distinct values of each column, as text, and whether nulls occur, from one aggregate pass.
 
-    The first pass estimates each column's cardinality, so a column that is
-    not categorical is rejected before any value set is built; the second
-    collects the value sets (and whether nulls occur).
+    The values come to the driver. They are as many as the entries of every
+    encoded row, which each task holds for many rows at once.
     """
     cols = list(columns)
     if not cols:
         return OneHot([], {}, keep_null)
-    approx = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    wide = [c for c in cols if approx[c] > MAX_CATEGORIES]
-    if wide:
-        raise ValueError(f"columns {wide} have more than {MAX_CATEGORIES} categories")
     aggs = []
     for c in cols:
-        aggs += [F.collect_set(c).alias(f"v_{c}"), F.max(F.col(c).isNull().cast("int")).alias(f"n_{c}")]
+        aggs += [F.collect_set(F.col(c).cast("string")).alias(f"v_{c}"), F.max(F.col(c).isNull().cast("int")).alias(f"n_{c}")]
     row = df.agg(*aggs).first()
     cats = {}
     for c in cols:

@@ -26,8 +26,6 @@ NEVER_INTENSIFIER = 1.25
 BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 # Normalisation constant of the compound score s / sqrt(s^2 + alpha).
 COMPOUND_ALPHA = 15.0
-# Most stop words accepted as an in-expression list.
-MAX_STOP_WORDS = 10_000
 
 
 def scored_tokens(cleaned: Column) -> Column:
@@ -102,18 +100,20 @@ def with_clean_text(posts: DataFrame, content: str = "content") -> DataFrame:
     return posts.withColumn("clean_text", clean_text(F.col(content)))
 
 
-def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
-    """The stop words as a list (a small fixed table, size-checked)."""
-    words = [r[0] for r in stop_words.select(column).distinct().limit(MAX_STOP_WORDS + 1).collect()]
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
-    return sorted(w for w in words if w is not None)
+def _stop_table(stop_words: DataFrame, column: str = "word") -> DataFrame:
+    return broadcast_if_small(stop_words.select(F.col(column).alias("__stop")).distinct())
 
 
-def remove_stop_words(cleaned: Column, words: Sequence[str]) -> Column:
-    """White-space pieces of the cleaned text, in order, without stop words."""
-    stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    return F.filter(tokens(cleaned), lambda t: ~F.array_contains(stop, t))
+def remove_stop_words(posts: DataFrame, stop_words: DataFrame, key: str, text: str = "clean_text") -> DataFrame:
+    """key and tokens: the white-space pieces of each cleaned text, in order, without stop words.
+
+    A post of which nothing is left has an empty list. There may be any number of stop words.
+    """
+    pieces = posts.select(key, F.posexplode(tokens(F.col(text))).alias("at", "token"))
+    kept = pieces.join(_stop_table(stop_words), F.col("token") == F.col("__stop"), "left_anti")
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct("at", "token"))), lambda p: p["token"])
+    left = kept.groupBy(key).agg(ordered.alias("tokens"))
+    return posts.select(key).join(left, key, "left").select(key, F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
 
 
 def word_counts(posts: DataFrame, stop_words: DataFrame, text: str = "clean_text", fold_plurals: bool = True) -> DataFrame:
@@ -122,7 +122,7 @@ def word_counts(posts: DataFrame, stop_words: DataFrame, text: str = "clean_text
     A word ending in 's' (not 'ss') whose singular also occurs is counted
     under the singular.
     """
-    stop = broadcast_if_small(stop_words.select(F.col("word").alias("__stop")).distinct())
+    stop = _stop_table(stop_words)
     words = posts.select(F.explode(scored_tokens(F.col(text))).alias("word"))
     words = words.join(stop, F.col("word") == F.col("__stop"), "left_anti")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -158,23 +158,16 @@ def _whole():
     return Window.partitionBy()
 
 
-def _log_likelihood(k: Column, n: Column, x: Column) -> Column:
-    floor = F.lit(1e-10)
-    return F.log(F.greatest(x, floor)) * k + F.log(F.greatest(F.lit(1.0) - x, floor)) * (n - k)
-
-
 def collocation_score(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
-    """Dunning's log-likelihood ratio that word 2 follows word 1 more often than chance."""
-    p = c2 / n
-    p1 = c12 / c1
-    p2 = (c2 - c12) / (n - c1)
-    ll = (
-        _log_likelihood(c12, c1, p)
-        + _log_likelihood(c2 - c12, n - c1, p)
-        - _log_likelihood(c12, c1, p1)
-        - _log_likelihood(c2 - c12, n - c1, p2)
-    )
-    return F.when((n <= c1) | (n <= c2), F.lit(0.0)).otherwise(F.lit(-2.0) * ll)
+    """How much better than chance a pair's two words explain each other (Dunning's G squared).
+
+    The words' occurrences fall into four cells: both together, either alone, and
+    neither. Each cell adds observed x log(observed / expected), the expected count
+    being that of independent words. Pairs that attract no more than chance score 0.
+    """
+    cells = [(c12, c1 * c2), (c1 - c12, c1 * (n - c2)), (c2 - c12, (n - c1) * c2), (n - c1 - c2 + c12, (n - c1) * (n - c2))]
+    terms = [F.when((seen > 0) & (chance > 0), seen * F.log(seen * n / chance)).otherwise(0.0) for seen, chance in cells]
+    return F.when(c12 * n > c1 * c2, 2 * sum(terms[1:], terms[0])).otherwise(0.0)
 
 
 def collocations(posts: DataFrame, stop_words: DataFrame, threshold: float = 30.0, text: str = "clean_text") -> DataFrame:
@@ -186,7 +179,7 @@ def collocations(posts: DataFrame, stop_words: DataFrame, threshold: float = 30.
     whose count falls to zero or below are dropped. Output: term, kind
     ('word' or 'pair'), count, and score for pairs.
     """
-    stop = broadcast_if_small(stop_words.select(F.col("word").alias("__stop")).distinct())
+    stop = _stop_table(stop_words)
     toks = posts.select(scored_tokens(F.col(text)).alias("__t"))
     pairs = toks.select(
         F.explode(F.arrays_zip(F.slice("__t", 1, F.greatest(F.size("__t") - 1, F.lit(0))).alias("w1"),

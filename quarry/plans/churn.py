@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import parse_decimal
 from quarry.operators import clean, metrics, models, sampling
+from quarry.operators.common import literal_array
 from quarry.operators.features import assemble, fit_one_hot, fit_scaler
 from quarry.operators.stats import exact_median
 from quarry.session import materialize, run_folder
@@ -82,7 +83,7 @@ def churn_features(spark: SparkSession, folder: str) -> DataFrame:
     scaler = fit_scaler(filled, NUMERIC)
     encoder = fit_one_hot(filled, CATEGORICAL, keep_null=True)
     vec, names = assemble(encoder, scaler, encoded_first=False, null_as_zero=True)
-    return filled.select(KEY, vec.alias("features"), F.array(*[F.lit(n) for n in names]).alias("names"), F.col("label").cast("int"))
+    return filled.select(KEY, vec.alias("features"), literal_array(names).alias("names"), F.col("label").cast("int"))
 
 
 def split_customers(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import metrics, models, sampling, stats
 from quarry.operators.activity import account_activity
+from quarry.operators.common import literal_array
 from quarry.operators.features import assemble, fit_one_hot, fit_scaler, smote
 from quarry.operators.stats import log_bins
 from quarry.session import materialize, run_folder
@@ -44,8 +45,7 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """0/1 indicator vector of the transaction type over the fitted categories."""
     rows = transactions(spark, folder)
     enc = fit_one_hot(rows, ["type"])
-    cats = F.array(*[F.lit(c) for c in enc.categories["type"]]) if enc.categories["type"] else F.array().cast("array<string>")
-    return rows.select(KEY, "type", cats.alias("categories"), enc.vector("type").alias("type_vector"))
+    return rows.select(KEY, "type", literal_array(enc.categories["type"]).alias("categories"), enc.vector("type").alias("type_vector"))
 
 
 def build_features(fit_rows: DataFrame, apply_rows: DataFrame, keep=(KEY,)):
@@ -64,7 +64,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Type indicators then standardised numeric columns, fitted on all transactions."""
     rows = transactions(spark, folder).cache()
     feats, names, _, _ = build_features(rows, rows)
-    return feats.select(KEY, "features", F.array(*[F.lit(n) for n in names]).alias("names"), "label")
+    return feats.select(KEY, "features", literal_array(names).alias("names"), "label")
 
 
 def balance_deltas(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ from quarry.functions import clean_text, strip_ws, written_date
 from quarry.operators import text as ops
 from quarry.operators.common import ranked
 from quarry.operators.spread import retweet_sources, spread_of_posts
-from quarry.session import run_folder
+from quarry.operators.themes import find_themes
+from quarry.session import materialize, run_folder
 from quarry.sources import sinks
 from quarry.sources.tables import distinct_by, read_table
 
@@ -129,9 +130,24 @@ def collocations(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's cleaned tokens without stop words."""
-    words = ops.stop_word_list(read_table(spark, folder, "stop_words"))
-    posts = _posts(spark, folder)
-    return posts.select(KEY, ops.remove_stop_words(clean_text(F.col("content")), words).alias("tokens"))
+    posts = _posts(spark, folder).select(KEY, clean_text(F.col("content")).alias("clean_text"))
+    return ops.remove_stop_words(posts, read_table(spark, folder, "stop_words"), KEY)
+
+
+def post_themes(spark: SparkSession, folder: str) -> DataFrame:
+    """The discussion's themes by month: their main words and their share of the month's posts.
+
+    Shares of a month add up to 1. Retweets count, as they are part of what is said.
+    """
+    posts = cleaned_posts(_posts(spark, folder))
+    words = materialize(ops.remove_stop_words(posts, read_table(spark, folder, "stop_words"), KEY))
+    # Single letters are left over from cleaning.
+    words = words.select(KEY, F.filter("tokens", lambda t: F.length(t) > 1).alias("tokens"))
+    themes, shares = find_themes(words, KEY, "tokens")
+    months = posts.select(KEY, F.date_format("post_date", "yyyy-MM").alias("month"))
+    monthly = shares.join(months, KEY).groupBy("month", "theme").agg(F.sum("share").alias("posts"))
+    total = F.sum("posts").over(Window.partitionBy("month"))
+    return monthly.withColumn("share", F.col("posts") / total).join(themes, "theme").select("month", "theme", "words", "share", "posts")
 
 
 def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:

@@ -290,3 +290,15 @@ def test_share_of_cells_in_reach_falls_as_rows_grow(spark):
         fifth = np.sqrt(np.sort(((points[:100, None] - points[None]) ** 2).sum(axis=2), axis=1)[:, 5])
         shares.append(np.mean([len(c) for c in cells.within_reach(points[:100], fifth)]) / len(cells.ids))
     assert shares[1] < shares[0] / 2 and shares[1] < 0.15
+
+
+def test_one_hot_and_stop_words_of_any_number(spark):
+    names = [f'n"{i}\\' for i in range(20_000)]
+    df = spark.createDataFrame([(n,) for n in names] + [(None,)], "t string")
+    encoder = features.fit_one_hot(df, ["t"], keep_null=True)
+    probe = spark.createDataFrame([(names[0],), (names[-1],), (None,), ("new",)], "t string").select("t", encoder.vector("t").alias("v"))
+    places = {r["t"]: [i for i, x in enumerate(r["v"]) if x] for r in probe.collect()}
+    assert places == {n: [encoder.categories["t"].index(n)] for n in (names[0], names[-1], None)} | {"new": []}
+    posts = spark.createDataFrame([(1, f"b {names[5]} a {names[19_999]} a"), (2, names[7]), (3, "")], "id long, clean_text string")
+    got = text.remove_stop_words(posts, df.withColumnRenamed("t", "word"), "id").collect()
+    assert {r["id"]: r["tokens"] for r in got} == {1: ["b", "a", "a"], 2: [], 3: []}

@@ -113,5 +113,5 @@ def test_hashed_neighbours_find_most_and_compare_few(spark):
         got = neighbors.lsh_candidates_neighbors(frame.filter("id < 200"), frame, 5, "id", "id").select("query_key", "neighbor_key").collect()
         true = np.argsort(((points[:200, None] - points[None]) ** 2).sum(axis=2), axis=1)[:, :5]
         hits = sum(r["neighbor_key"] in true[r["query_key"]] for r in got)
-        assert hits / true.size > 0.8
+        assert hits / true.size > 0.9
     assert compared[1] < 1.5 * compared[0] and compared[1] < 4_000
