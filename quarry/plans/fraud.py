@@ -10,6 +10,7 @@ from quarry.operators.activity import account_activity
 from quarry.operators.common import literal_array
 from quarry.operators.features import assemble, fit_one_hot, fit_scaler, smote
 from quarry.operators.stats import log_bins
+from quarry.operators.trails import earliest_arrivals
 from quarry.session import materialize, run_folder
 from quarry.sources import sinks
 from quarry.sources.tables import distinct_by, read_table
@@ -301,3 +302,31 @@ SELECT txn_id,
 FROM t
 WINDOW payer AS (PARTITION BY name_orig {_DAY_BEFORE_SQL}), payee AS (PARTITION BY name_dest {_DAY_BEFORE_SQL})
 """
+
+
+def stolen_money_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that stolen money can have reached, when and by which transfer, and when they first paid out after it."""
+    rows = transactions(spark, folder).withColumn("type", F.upper(F.trim("type")))
+    transfers = rows.filter("type = 'TRANSFER'").select(
+        F.col(KEY).alias("via"), F.col("event_time").alias("at"), F.col("name_orig").alias("source"), F.col("name_dest").alias("target"), LABEL
+    )
+    reached = earliest_arrivals(transfers.filter(f"{LABEL} = 1"), transfers).select(F.col("node").alias("account"), F.col("at").alias("reached_at"), F.col("via").alias("via_txn_id"))
+    paid_out = rows.filter("type = 'CASH_OUT'").select(F.col("name_orig").alias("account"), "event_time")
+    first = paid_out.join(reached, "account").filter("event_time > reached_at").groupBy("account").agg(F.min("event_time").alias("cashed_out_at"))
+    return reached.join(first, "account", "left").select("account", "reached_at", "via_txn_id", "cashed_out_at")
+
+
+STOLEN_MONEY_TRAIL_SQL = """
+WITH RECURSIVE t AS (
+  SELECT DISTINCT ON (txn_id) txn_id, upper(trim(type)) AS type, name_orig, name_dest, event_time, is_fraud FROM transactions
+),
+carrying AS (
+  SELECT txn_id, name_dest, event_time FROM t WHERE type = 'TRANSFER' AND is_fraud = 1
+  UNION
+  SELECT t.txn_id, t.name_dest, t.event_time FROM carrying c JOIN t ON t.name_orig = c.name_dest AND t.event_time > c.event_time AND t.type = 'TRANSFER'
+),
+reached AS (SELECT name_dest AS account, min(event_time) AS reached_at, arg_min(txn_id, (event_time, txn_id)) AS via_txn_id FROM carrying GROUP BY 1)
+SELECT r.account, r.reached_at, r.via_txn_id,
+       (SELECT min(t.event_time) FROM t WHERE t.type = 'CASH_OUT' AND t.name_orig = r.account AND t.event_time > r.reached_at) AS cashed_out_at
+FROM reached r
+"""

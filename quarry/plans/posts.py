@@ -9,6 +9,7 @@ from quarry.functions import clean_text, strip_ws, written_date
 from quarry.operators import text as ops
 from quarry.operators.common import ranked
 from quarry.operators.spread import retweet_sources, spread_of_posts
+from quarry.operators.surges import sentiment_surges as find_surges
 from quarry.operators.themes import find_themes
 from quarry.session import materialize, run_folder
 from quarry.sources import sinks
@@ -134,6 +135,16 @@ def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     return ops.remove_stop_words(posts, read_table(spark, folder, "stop_words"), KEY)
 
 
+def sentiment_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's sentiment and rising words against the fourteen days before."""
+    posts = cleaned_posts(_posts(spark, folder))
+    scores = ops.sentiment_scores(posts, read_table(spark, folder, "lexicon"), KEY)
+    tokens = ops.remove_stop_words(posts, read_table(spark, folder, "stop_words"), KEY)
+    dates = posts.select(KEY, "post_date")
+    words = tokens.select(KEY, F.explode(F.array_distinct("tokens")).alias("word")).join(dates, KEY)
+    return find_surges(dates.join(scores, KEY), words)
+
+
 def post_themes(spark: SparkSession, folder: str) -> DataFrame:
     """The discussion's themes by month: their main words and their share of the month's posts.
 
@@ -349,3 +360,29 @@ t AS (
 SELECT hashtag, count(*) AS n, avg(c.compound) AS mean_compound
 FROM t JOIN c USING (post_id) WHERE hashtag IS NOT NULL AND hashtag <> '' GROUP BY 1 HAVING count(*) >= 5
 """
+
+SENTIMENT_SURGES_SQL = f"""
+WITH c AS ({SENTIMENT_SCORE_SQL}),
+p AS (SELECT DISTINCT ON (post_id) post_id, CAST(substr(date, 1, 10) AS DATE) AS day FROM posts),
+s AS (SELECT p.day, CAST(round(c.compound * 10000) AS HUGEINT) AS x, c.compound FROM p JOIN c USING (post_id)),
+d AS (SELECT day, count(*) AS n, avg(compound) AS mean FROM s GROUP BY day),
+b AS (
+  SELECT d.day, count(*) AS n, sum(x) AS total, count(*) * sum(x * x) - sum(x) * sum(x) AS spread
+  FROM d JOIN s ON s.day BETWEEN d.day - 14 AND d.day - 1 GROUP BY d.day
+),
+w AS (SELECT DISTINCT p.day, t.post_id, unnest(t.tokens) AS word FROM ({REMOVE_STOP_WORDS_SQL}) t JOIN p USING (post_id)),
+k AS (SELECT day, word, count(*) AS n FROM w GROUP BY ALL),
+r AS (
+  SELECT k.day, k.word, k.n * any_value(b.n) - coalesce(sum(o.n), 0) * any_value(d.n) AS rise
+  FROM k JOIN b ON b.day = k.day JOIN d ON d.day = k.day LEFT JOIN k o ON o.word = k.word AND o.day BETWEEN k.day - 14 AND k.day - 1
+  GROUP BY k.day, k.word, k.n
+),
+t AS (
+  SELECT day, list(word ORDER BY rise DESC, word) AS words
+  FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, word) AS place FROM r WHERE rise > 0) WHERE place <= 5 GROUP BY day
+)
+SELECT d.day AS date, d.n, d.mean AS mean_compound, d.mean - b.total / b.n / 10000 AS change,
+       CASE WHEN b.spread > 0 THEN (d.mean - b.total / b.n / 10000) * sqrt(d.n) / (sqrt(b.spread) / b.n / 10000) END AS surprise,
+       CASE WHEN b.n > 0 THEN coalesce(t.words, []) END AS words
+FROM d LEFT JOIN b USING (day) LEFT JOIN t USING (day)
+"""

@@ -53,6 +53,8 @@ CASES = [
     (fraud.fraud_type_drift, fraud.FRAUD_TYPE_DRIFT_SQL),
     (requests.request_backlog, requests.REQUEST_BACKLOG_SQL),
     (fraud.account_velocity, fraud.ACCOUNT_VELOCITY_SQL),
+    (fraud.stolen_money_trail, fraud.STOLEN_MONEY_TRAIL_SQL),
+    (posts.sentiment_surges, posts.SENTIMENT_SURGES_SQL),
 ]
 
 
