@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import KEY, key_columns, written
@@ -31,9 +31,9 @@ from quarry.llm.words import WORD_PATTERN, mix
 from quarry.sources.tables import read_table
 
 
-def _hashed_lines(docs: DataFrame, text_col: str) -> DataFrame:
+def _hashed_lines(docs: DataFrame, text: Column) -> DataFrame:
     """Per document, the hashes and the numbers of words of its lines that hold a word. Repeated rows count once."""
-    full = F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(WORD_PATTERN))
+    full = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
     lines = F.transform(full, lambda line: F.struct(F.xxhash64(line).alias("h"), F.regexp_count(line, F.lit(WORD_PATTERN)).alias("n")))
     hashed = docs.select(*KEY, lines.alias("lines")).filter("size(lines) > 0")
     return written(hashed.select(*KEY, "lines.h", "lines.n").dropDuplicates(KEY), "line-hashes")
@@ -136,6 +136,21 @@ def _without_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[p
         yield pd.DataFrame({"kept": kept, "n_removed": removed})
 
 
+def _cut_rows(docs: DataFrame, id_col: str, text_col: str, min_lines: int, min_words: int) -> DataFrame:
+    """docs as column row, with column cut: kept (what stays of the text) and n_removed."""
+    if min_lines < 2:
+        raise ValueError("min_lines must be 2 or more")
+    keyed = docs.select(F.struct("*").alias("row"), *key_columns(id_col, text_col))
+    text = F.col("row")[text_col]
+    lines = _hashed_lines(keyed, text)
+    runs = repeated_runs(lines, min_lines).unionByName(repeated_wordy_runs(lines, min_lines, min_words))
+    numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("size") - 1))))
+    repeated = runs.groupBy(*KEY).agg(numbers.alias("repeated"))
+    # Otherwise a later filter on the outcome would have every text cut twice.
+    without_lines = F.pandas_udf(_without_lines, "kept string, n_removed long").asNondeterministic()
+    return keyed.join(repeated, KEY, "left").select("row", without_lines(text, F.col("repeated")).alias("cut"))
+
+
 def remove_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3, min_words: int = 50
 ) -> DataFrame:
@@ -146,20 +161,25 @@ def remove_repeated_lines(
     min_lines lines or hold min_words words or more. Where a text repeats itself
     without a break, one whole copy stays. Lines without words are looked through
     and stay. Null texts stay null, a null number sorts first, and rows repeated
-    exactly count as one document and leave each other alone. Existing columns called kept or n_removed are
-    replaced.
+    exactly count as one document and leave each other alone. Existing columns
+    called kept or n_removed are replaced.
     """
-    if min_lines < 2:
-        raise ValueError("min_lines must be 2 or more")
-    others = [c for c in docs.columns if c not in ("kept", "n_removed")]
-    keyed = docs.select(F.struct(*others).alias("row"), F.col(text_col).alias("text"), *key_columns(id_col, text_col))
-    lines = _hashed_lines(keyed, "text")
-    runs = repeated_runs(lines, min_lines).unionByName(repeated_wordy_runs(lines, min_lines, min_words))
-    numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("size") - 1))))
-    repeated = runs.groupBy(*KEY).agg(numbers.alias("repeated"))
-    without_lines = F.pandas_udf(_without_lines, "kept string, n_removed long")
-    cut = keyed.join(repeated, KEY, "left").withColumn("cut", without_lines(F.col("text"), F.col("repeated")))
-    return cut.select("row.*", "cut.kept", "cut.n_removed")
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("kept", "n_removed")]
+    return _cut_rows(docs, id_col, text_col, min_lines, min_words).select(*others, "cut.kept", "cut.n_removed")
+
+
+def without_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars", min_lines: int = 3, min_words: int = 50
+) -> DataFrame:
+    """docs with their texts, and the lengths of these, as remove_repeated_lines leaves them.
+
+    Documents that lose lines and keep no word are dropped. All columns stay.
+    """
+    cut = _cut_rows(docs, id_col, text_col, min_lines, min_words).filter(F.col("cut.n_removed").eqNullSafe(0) | F.col("cut.kept").rlike(WORD_PATTERN))
+    changed = {text_col: F.col("cut.kept")}
+    if length_col in docs.columns:
+        changed[length_col] = F.length("cut.kept").cast(docs.schema[length_col].dataType)
+    return cut.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
