@@ -8,10 +8,9 @@ the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.llm.common import written
-from quarry.llm.lines import remove_repeated_lines
+from quarry.llm.lines import without_repeated_lines
 from quarry.llm.mixing import mixed_documents
 from quarry.llm.packing import pack_documents, word_tokenizer
 from quarry.llm.quality import good_documents
@@ -26,8 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines, and documents of which nothing is left."""
-    cut = remove_repeated_lines(docs).filter("n_removed = 0 or kept rlike '[^ \\\\t-\\\\r]'")
-    return cut.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("bigint")}).select(*docs.columns)
+    return without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
