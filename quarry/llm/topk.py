@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import written
+from quarry.llm.common import blocks_for, written
 from quarry.sources.tables import read_table
 
 BUCKET_ROWS = 4096
@@ -151,12 +151,15 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, id_col: str = "
     Both tables hold integer vectors (array<bigint>). Ties go to the smaller
     number. A vector never meets a query with its own number. Rows without a
     number or vector take no part; vectors of different lengths count as padded
-    with zeros. Queries go against the vectors in blocks, and a bucket out of
-    reach costs one comparison.
+    with zeros. Queries go against the vectors in blocks. A block of queries is
+    sent only to buckets with vectors long enough for one of them.
     """
     named = lambda df: df.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector")).dropna()
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    sorted_rows = named(vectors).withColumn("length", length).repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"), "id")
+    parts = blocks_for(named(vectors).count(), BUCKET_ROWS)
+    sorted_rows = named(vectors).withColumn("length", length).repartitionByRange(parts, F.desc("length")).sortWithinPartitions(F.desc("length"), "id")
+    # However the rows were spread, buckets are full: each one returns up to k rows for a query.
+    sorted_rows = sorted_rows.coalesce(parts)
     packed = sorted_rows.select("id", "vector").mapInArrow(_pack(BUCKET_ROWS), BLOCK)
     packed = written(packed.withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
     number = F.row_number().over(Window.orderBy(F.desc("longest"), "block")) - 1
@@ -172,7 +175,12 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, id_col: str = "
             for row in batch.to_pylist():
                 ids, rows = _unpack(row["ids"], row["rows"], row["width"])
                 floors = thresholds(ids, rows, *_unpack(*seed), k)
-                yield pa.record_batch([[row["ids"]], [row["rows"]], pa.array([row["width"]], pa.int32()), [floors.tobytes()]], names=["q_ids", "q_rows", "q_width", "floors"])
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    need = np.where(floors > 0, floors * (1 - 1e-9) / _norms(rows), 0.0).min()
+                yield pa.record_batch(
+                    [[row["ids"]], [row["rows"]], pa.array([row["width"]], pa.int32()), [floors.tobytes()], [float(need)]],
+                    names=["q_ids", "q_rows", "q_width", "floors", "need"],
+                )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,9 +191,12 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, id_col: str = "
                 if found:
                     yield pa.record_batch([np.concatenate(c) for c in zip(*found)], names=["query_id", "vec_id", "score"])
 
-    asked = named(queries).mapInArrow(_pack(QUERY_ROWS), BLOCK).mapInArrow(set_floors, "q_ids binary, q_rows binary, q_width int, floors binary")
-    asked = written(asked, "query-blocks").withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    meetings = asked.join(buckets, "bucket").select("q_ids", "q_rows", "q_width", "floors", "ids", "rows", "width")
+    asked = named(queries).mapInArrow(_pack(QUERY_ROWS), BLOCK).mapInArrow(set_floors, "q_ids binary, q_rows binary, q_width int, floors binary, need double")
+    asked = written(asked.withColumn("q_block", F.monotonically_increasing_id()), "query-blocks")
+    # Only the numbers of blocks meet at first; vectors follow where they are needed.
+    pairs = asked.select("q_block", "need", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("bucket"))
+    pairs = pairs.join(buckets.select("bucket", "longest"), "bucket").filter("longest >= need").select("q_block", "bucket")
+    meetings = pairs.join(asked, "q_block").join(buckets, "bucket").select("q_ids", "q_rows", "q_width", "floors", "ids", "rows", "width")
     found = meetings.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", F.col("vec_id"), "score")
