@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import sampling
 from quarry.operators.crossfit import out_of_fold_scores
 from quarry.operators.survival import expected_months
 from quarry.plans import churn, clinical, retention, triage
@@ -48,13 +49,26 @@ def exact_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ w))
         w -= np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(free) + 1e-12 * np.eye(len(w)), x.T @ (p - y) + free * w)
-    return w[:-1]
+    return w
+
+
+def test_cross_validation_matches_the_exact_model(spark, sf01):
+    """The areas of the logistic model, each fold fitted and ranked again in numpy."""
+    got = {r["fold"]: r for r in churn.cross_validate(spark, sf01, folds=2).filter("model = 'logistic_regression'").collect()}
+    rows = sampling.stratified_folds(churn.labelled(churn.subscribers(spark, sf01)), churn.KEY, "label", 2, churn.SEED).cache()
+    for fold in (1, 2):
+        train = rows.filter(F.col("fold") != fold)
+        arrays = lambda part: tuple(np.array(x, dtype=float) for x in zip(*churn.Preprocessor(train).transform(part, keep=("label",)).collect()))
+        (y, x), (truth, held_out) = arrays(train), arrays(rows.filter(F.col("fold") == fold))
+        score = held_out @ exact_weights(x, y)[:-1]
+        gap = score[truth == 1][:, None] - score[truth == 0][None]
+        assert got[fold]["n"] == len(truth) and got[fold]["roc_auc"] == pytest.approx((gap > 0).mean() + (gap == 0).mean() / 2, abs=0.002)
 
 
 def test_reasons_match_the_exact_model(spark, sf01):
     prepared = churn.churn_features(spark, sf01).collect()
     x = np.array([r["features"] for r in prepared])
-    parts = (x - x.mean(axis=0)) * exact_weights(x, np.array([r["label"] for r in prepared]))
+    parts = (x - x.mean(axis=0)) * exact_weights(x, np.array([r["label"] for r in prepared]))[:-1]
     columns = [name.split("=")[0] for name in prepared[0]["names"]]
     want = {}
     for r, part in zip(prepared, parts):
