@@ -98,3 +98,9 @@ def test_planted_collocation_is_promoted(spark):
     found = {r["term"]: r["count"] for r in text.collocations(
         spark.createDataFrame(rows, "clean_text string"), spark.createDataFrame([("the",)], "word string")).collect()}
     assert found["vaccine passport"] == 60 and "vaccine" not in found and "passport" not in found
+
+
+def test_training_rows_stay_in_few_partitions(spark, monkeypatch):
+    # Each partition sends counts of all nodes, so their number must not follow the rows.
+    monkeypatch.setattr(models, "WORK_PER_PARTITION", 100)
+    assert models._vectors(planted(spark), "features", "label", trees=20, depth=10).rdd.getNumPartitions() == models.FEW_PARTITIONS
