@@ -302,3 +302,19 @@ def test_one_hot_and_stop_words_of_any_number(spark):
     posts = spark.createDataFrame([(1, f"b {names[5]} a {names[19_999]} a"), (2, names[7]), (3, "")], "id long, clean_text string")
     got = text.remove_stop_words(posts, df.withColumnRenamed("t", "word"), "id").collect()
     assert {r["id"]: r["tokens"] for r in got} == {1: ["b", "a", "a"], 2: [], 3: []}
+
+
+def test_neighbors_among_ties_and_far_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "TILE_ROWS", 64)
+    rng = np.random.default_rng(5)
+    rows = np.round(10 * rng.normal(size=(300, 9)))
+    rows[::40] *= 1e6
+    rows[200:240] = rows[3]
+    frame = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id long, features array<double>")
+    found = neighbors.nearest_neighbors(frame, frame, 7, "id", "id", exclude_same_key=True, vectors=False)
+    assert "neighbor_features" not in found.columns
+    got = {(r["query_key"], r["rank"]): r["neighbor_key"] for r in found.collect()}
+    distances = np.sqrt(((rows[:, None] - rows[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(distances, np.inf)
+    want = np.argsort(distances, axis=1, kind="stable")[:, :7]
+    assert got == {(i, j + 1): want[i, j] for i in range(300) for j in range(7)}
