@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 HOUR = 3_600_000_000
 HOURS = 24
+# About so many rows are sorted by one task, however long the ledger is.
+ROWS_PER_TASK = 1_000_000
 
 
 def account_activity(ledger: DataFrame, key: str = "txn_id", time: str = "event_time") -> DataFrame:
@@ -46,6 +48,9 @@ def account_activity(ledger: DataFrame, key: str = "txn_id", time: str = "event_
         F.struct((F.col("hour") + HOURS).alias("hour"), (F.col("at") + HOURS * HOUR).alias("at"), F.lit(False).alias("own")),
     )
     placed = rows.select(key, "amount", *account, F.explode(uses).alias("u")).select(key, "amount", *account, "u.*")
+    # Each transaction is placed twice for its payer and twice for its payee.
+    tasks = max(int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * ledger.count() // ROWS_PER_TASK)
+    placed = placed.repartition(tasks, *account, "hour")
     bucket = Window.partitionBy(*account, "hour")
     earlier = bucket.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     # Descending, so that the frame grows as it moves.

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import clean, features, metrics, neighbors, requests, sampling, stats, text
+from quarry.operators import activity, clean, features, metrics, neighbors, requests, sampling, stats, text
 from quarry.operators.cells import cut_into_cells
 
 
@@ -318,3 +318,13 @@ def test_neighbors_among_ties_and_far_rows(spark, monkeypatch):
     np.fill_diagonal(distances, np.inf)
     want = np.argsort(distances, axis=1, kind="stable")[:, :7]
     assert got == {(i, j + 1): want[i, j] for i in range(300) for j in range(7)}
+
+
+def test_activity_sorts_bounded_parts_of_a_long_ledger(spark, monkeypatch):
+    monkeypatch.setattr(activity, "ROWS_PER_TASK", 10)
+    rows = [(i, f"C{i % 7}", "M1", 1.0, i) for i in range(100)]
+    ledger = spark.createDataFrame(rows, "txn_id long, name_orig string, name_dest string, amount double, s long").withColumn("event_time", F.timestamp_seconds("s"))
+    found = activity.account_activity(ledger)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    got = {r["txn_id"]: tuple(r)[1:] for r in found.collect()}
+    assert got == {i: (i // 7, float(i // 7), i, float(i)) for i in range(100)}
