@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import features, metrics, models, text
+from quarry.operators import features, forest, metrics, models, text
 from quarry.plans import fraud, posts, requests
 
 
@@ -104,3 +104,26 @@ def test_training_rows_stay_in_few_partitions(spark, monkeypatch):
     # Each partition sends counts of all nodes, so their number must not follow the rows.
     monkeypatch.setattr(models, "WORK_PER_PARTITION", 100)
     assert models._vectors(planted(spark), "features", "label", trees=20, depth=10).rdd.getNumPartitions() == models.FEW_PARTITIONS
+
+
+def test_deep_forest_is_the_same_held_whole_or_distributed(spark, monkeypatch):
+    df = planted(spark, 600).cache()
+    train, test = df.filter("id % 4 != 0"), df.filter("id % 4 = 0")
+    monkeypatch.setattr(forest, "BRANCH_ROWS", 60)
+    scores = []
+    for most in (10**6, 0):
+        monkeypatch.setattr(forest, "DRIVER_NODES", most)
+        model = models.random_forest(train, num_trees=20, max_depth=None)
+        assert (model.branches is None) == (most > 0)
+        assert model.importances.argmax() == 0 and sum(model.importances) == pytest.approx(1.0)
+        scored = models.score_rows(model, test, ["id", "label"]).withColumnRenamed("probability", "score").cache()
+        assert metrics.roc_auc(scored).first()["auc"] > 0.9
+        scores.append({r["id"]: round(r["score"], 9) for r in scored.collect()})
+    assert len(scores[0]) == 150 and scores[0] == scores[1]
+
+
+def test_forest_without_depth_limit_learns_its_own_rows(spark):
+    # Equal values with different labels cannot be told apart; all others can.
+    rows = spark.createDataFrame([(i, [float(i % 40), float(i % 3)], int(i % 40 % 2)) for i in range(400)], "id long, features array<double>, label int")
+    model = models.random_forest(rows, num_trees=30, max_depth=None, max_bins=64)
+    assert models.score_rows(model, rows, ["label"]).filter("prediction != label").count() == 0
