@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import features, forest, metrics, models, text
-from quarry.plans import fraud, posts, requests
+from quarry.plans import clinical, fraud, posts, requests
 
 
 def planted(spark, n=400, seed=3):
@@ -127,3 +127,9 @@ def test_forest_without_depth_limit_learns_its_own_rows(spark):
     rows = spark.createDataFrame([(i, [float(i % 40), float(i % 3)], int(i % 40 % 2)) for i in range(400)], "id long, features array<double>, label int")
     model = models.random_forest(rows, num_trees=30, max_depth=None, max_bins=64)
     assert models.score_rows(model, rows, ["label"]).filter("prediction != label").count() == 0
+
+
+def test_clinical_importances(spark, sf01):
+    rows = clinical.feature_importance(spark, sf01).collect()
+    assert sorted(r["feature"] for r in rows) == sorted(clinical.FEATURES) and sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert [r["rank"] for r in sorted(rows, key=lambda r: (-r["importance"], r["feature"]))] == list(range(1, 14))
