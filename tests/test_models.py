@@ -122,6 +122,20 @@ def test_deep_forest_is_the_same_held_whole_or_distributed(spark, monkeypatch):
     assert len(scores[0]) == 150 and scores[0] == scores[1]
 
 
+def test_depth_limit_holds_by_level_and_in_branches(spark, monkeypatch):
+    df = planted(spark, 600).cache()
+    for rows_per_branch in (10**6, 100, 0):
+        monkeypatch.setattr(forest, "BRANCH_ROWS", rows_per_branch)
+        model = models.random_forest(df, num_trees=5, max_depth=5)
+        below = list(range(5))
+        for _ in range(5):
+            inner = [n for n in below if model.nodes.cut[n] != forest.LEAF_CUT]
+            below = [int(model.nodes.child[n]) + side for n in inner for side in (0, 1)]
+        assert below and all(model.nodes.cut[n] == forest.LEAF_CUT for n in below)
+        scored = models.score_rows(model, df, ["label"]).withColumnRenamed("probability", "score")
+        assert metrics.roc_auc(scored).first()["auc"] > 0.9
+
+
 def test_forest_without_depth_limit_learns_its_own_rows(spark):
     # Equal values with different labels cannot be told apart; all others can.
     rows = spark.createDataFrame([(i, [float(i % 40), float(i % 3)], int(i % 40 % 2)) for i in range(400)], "id long, features array<double>, label int")
